@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
     return os.path.join(shared_dir(spark), "marketweave", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute df once into the shared checkpoint folder and return the stored copy.
+
+    Used for intermediates that a plan reads several times; it also cuts the
+    lineage, so a lost executor recomputes from the stored copy, not from the
+    landed tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
