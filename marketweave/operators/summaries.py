@@ -140,28 +140,33 @@ def run_summary(requested: DataFrame, features: DataFrame) -> DataFrame:
 
 def run_metrics(run_log: DataFrame) -> DataFrame:
     """Per run: tickers, ok tickers, total rows and seconds, seconds per ticker, rows per
-    second and success percent (2 places, half away from zero, 0 when undefined)."""
+    second and success percent (2 places, half away from zero, 0 when undefined).
+
+    Seconds are summed as exact decimals, so the totals and their rounding do not
+    depend on the order in which partial sums meet.
+    """
     rows = run_log.distinct()
+    secs = F.when(~F.isnan("run_seconds"), F.col("run_seconds")).cast("string").try_cast("decimal(30,9)")
     agg = rows.groupBy("run_id").agg(
         F.countDistinct("ticker").alias("tickers"),
         F.countDistinct(F.when(F.col("ok"), F.col("ticker"))).alias("ok_tickers"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
-        F.coalesce(F.sum(F.when(~F.isnan("run_seconds"), F.col("run_seconds"))), F.lit(0.0)).alias("total_seconds"),
+        F.coalesce(F.sum(secs), F.lit(0).cast("decimal(38,9)")).alias("_secs"),
         F.max("finished_at").alias("finished_at"),
     )
 
     def ratio(num, den):
-        return F.coalesce(F.round(F.try_divide(num, F.when(den != 0, den)), 2), F.lit(0.0))
+        return F.coalesce(F.round(F.try_divide(num, F.when(den != 0, den)), 2).cast("double"), F.lit(0.0))
 
     return agg.select(
         "run_id",
         "tickers",
         "ok_tickers",
         "total_rows",
-        "total_seconds",
-        ratio(F.col("total_seconds"), F.col("tickers").cast("double")).alias("seconds_per_ticker"),
-        ratio(F.col("total_rows").cast("double"), F.col("total_seconds")).alias("rows_per_second"),
-        ratio(F.col("ok_tickers") * F.lit(100.0), F.col("tickers").cast("double")).alias("success_pct"),
+        F.col("_secs").cast("double").alias("total_seconds"),
+        ratio(F.col("_secs"), F.col("tickers").cast("decimal(20,0)")).alias("seconds_per_ticker"),
+        ratio(F.col("total_rows").cast("decimal(20,0)"), F.col("_secs")).alias("rows_per_second"),
+        ratio(F.col("ok_tickers").cast("decimal(20,0)") * F.lit(100), F.col("tickers").cast("decimal(20,0)")).alias("success_pct"),
         "finished_at",
     )
 
