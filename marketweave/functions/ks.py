@@ -28,27 +28,22 @@ def ks_exact_pvalue(n: int, m: int, h: int) -> float:
         return float("nan")
     if h <= 0:
         return 1.0
-    # inside[i] holds A(i, k - i) for the current anti-diagonal k = i + j.
-    prev = np.zeros(n + 1)
-    prev[0] = 1.0
+    # a[i] = A(i, k - i) on the current anti-diagonal k; zero outside its support.
+    a = np.zeros(n + 1)
+    a[0] = 1.0
     for k in range(1, n + m + 1):
-        i = np.arange(max(0, k - m), min(n, k) + 1)
-        j = k - i
-        cur_vals = np.zeros(len(i))
-        # from (i-1, j): weight i/k ; from (i, j-1): weight j/k
-        from_left = np.where(i >= 1, prev[np.clip(i - 1, 0, n)], 0.0)
-        from_down = np.where(j >= 1, prev[i], 0.0)
-        # prev entries are only meaningful on the previous diagonal's support
-        lo_prev, hi_prev = max(0, k - 1 - m), min(n, k - 1)
-        valid_left = (i - 1 >= lo_prev) & (i - 1 <= hi_prev)
-        valid_down = (i >= lo_prev) & (i <= hi_prev)
-        cur_vals = np.where(valid_left, from_left, 0.0) * (i / k) + np.where(valid_down, from_down, 0.0) * (j / k)
-        cur_vals[np.abs(i * m - j * n) >= h] = 0.0
+        lo, hi = max(0, k - m), min(n, k)
+        i = np.arange(lo, hi + 1, dtype=np.float64)
         nxt = np.zeros(n + 1)
-        nxt[i] = cur_vals
-        prev = nxt
-    inside = prev[n]
-    return float(min(1.0, max(0.0, 1.0 - inside)))
+        # from (i, j-1): weight j/k; from (i-1, j): weight i/k
+        nxt[lo : hi + 1] = a[lo : hi + 1] * ((k - i) / k)
+        if hi >= 1:
+            start = max(lo, 1)
+            nxt[start : hi + 1] += a[start - 1 : hi] * (i[start - lo :] / k)
+        outside = np.abs(i * m - (k - i) * n) >= h
+        nxt[lo : hi + 1][outside] = 0.0
+        a = nxt
+    return float(min(1.0, max(0.0, 1.0 - a[n])))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -75,18 +75,24 @@ def _typed_daily(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_daily_bars(landed_bars: DataFrame) -> DataFrame:
+def clean_daily_bars(landed_bars: DataFrame, cluster_by_ticker: bool = False) -> DataFrame:
     """Typed daily bars, one per (ticker, date), newest landing winning.
 
     Rows whose date does not parse (header lines, 'NaT', markup) are dropped
     first; a bar is dropped when any of open, high, low, close, volume is missing
     or adj_close text is present but not numeric. No price checks.
+
+    With cluster_by_ticker the landed rows are shuffled once by ticker; the
+    de-duplication and every later per-ticker window then reuse that
+    partitioning, so a feature build shuffles the bars once instead of twice.
     """
     keyed = landed_bars.select(
         daily_ticker(F.col("source_file")).alias("ticker"),
         bar_date(F.col("bar_time")).alias("date"),
         *LANDED_DAILY_COLS,
     ).where(F.col("date").isNotNull())
+    if cluster_by_ticker:
+        keyed = keyed.repartition("ticker")
     newest = _newest_per_key(keyed, ["ticker", "date"], list(LANDED_DAILY_COLS))
     return _typed_daily(newest)
 

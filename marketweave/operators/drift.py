@@ -122,7 +122,10 @@ def ks_test(long: DataFrame) -> DataFrame:
             F.max(F.abs(F.col("_i") * F.col("m") - F.col("_j") * F.col("n"))).alias("h"),
         ).where((F.col("n") >= 1) & (F.col("m") >= 1))
     )
-    triples = stat.select("n", "m", "h").distinct()
+    # Exact p-values are CPU-bound and the triple table is small in bytes; spread it
+    # over the cluster's cores explicitly so it is not coalesced into one task.
+    spread = max(long.sparkSession.sparkContext.defaultParallelism, 1)
+    triples = stat.select("n", "m", "h").distinct().repartition(spread, "n", "m", "h")
     pvals = triples.withColumn("p_value", ks_pvalue_udf("n", "m", "h"))
     out = stat.join(pvals, ["n", "m", "h"], "left")
     return out.select(

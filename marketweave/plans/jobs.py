@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+import zlib
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -50,7 +51,7 @@ FEATURE_COLUMNS = (
 
 def daily_feature_plan(landed_bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Landed daily text and FX rates -> the feature table (lazy)."""
-    bars = fx_convert(clean_daily_bars(landed_bars), fx_rates)
+    bars = fx_convert(clean_daily_bars(landed_bars, cluster_by_ticker=True), fx_rates)
     return daily_features(bars).select(*FEATURE_COLUMNS)
 
 
@@ -75,7 +76,7 @@ def run_daily_job(
     elapsed = time.monotonic() - started
     from marketweave.functions.parsing import daily_ticker
 
-    run_id = f"run-{as_of:%Y%m%d}-{abs(hash(out_dir)) % 16**6:06x}"
+    run_id = f"run-{as_of:%Y%m%d}-{zlib.crc32(out_dir.encode()) % 16**6:06x}"
     tickers = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()
     counts = feats.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
     log = tickers.join(counts, "ticker", "left").select(
@@ -187,6 +188,8 @@ def run_drift_monitor(
         return DriftRun("bad_schema", empty, None, None)
     recent = lookback_window(current, lookback_days)
     tickers = common_tickers(baseline, recent, max_tickers)
+    if not tickers.take(1):
+        return DriftRun("no_common_tickers", empty, None, None)
     base = baseline.join(tickers, "ticker", "left_semi")
     cur = recent.join(tickers, "ticker", "left_semi")
     drift = feature_drift(sides_from(base, cur, features), alpha=alpha, psi_threshold=psi_threshold)
