@@ -26,7 +26,7 @@ from marketweave.operators import quality as qa
 from marketweave.operators import screens as sc
 from marketweave.operators import serving as sv
 from marketweave.operators import summaries as sm
-from marketweave.operators.fx import fx_convert
+from marketweave.operators import fx as fxop
 from marketweave.plans import jobs
 from marketweave.sources import tables as tb
 
@@ -48,7 +48,7 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _converted(spark: SparkSession, root: str) -> DataFrame:
-    return fx_convert(_bars(spark, root), _t(spark, root, tb.FX_RATES))
+    return fxop.fx_convert(_bars(spark, root), _t(spark, root, tb.FX_RATES))
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def consolidate(spark: SparkSession, root: str) -> DataFrame:
     return cl.consolidate(cl.split_by_layout(_t(spark, root, tb.LANDED_BARS))).select("ticker", "date", "close", "adj_close")
 
 
-def fx_convert_bars(spark: SparkSession, root: str) -> DataFrame:
+def fx_convert(spark: SparkSession, root: str) -> DataFrame:
     return _converted(spark, root)
 
 

@@ -69,6 +69,13 @@ def _sort_key(row):
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-6, abs_: float = 1e-6) -> list[str]:
     """Returns a list of differences (empty when the results agree as multisets)."""
     cols = spark_df.columns
+    # A decimal rounded from a computed double may sit on a tie at its last place;
+    # allow one unit there.
+    scale_tol = {}
+    for f in spark_df.schema.fields:
+        s = getattr(f.dataType, "scale", None)
+        if s is not None:
+            scale_tol[f.name] = 1.01 * 10 ** (-s)
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
     res = con.execute(sql)
     names = [d[0] for d in res.description]
@@ -82,8 +89,9 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-
     if len(got) != len(want):
         problems.append(f"row count {len(got)} != {len(want)}")
     got_s, want_s = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    tols = [max(abs_, scale_tol.get(c, 0.0)) for c in cols]
     for g, w in zip(got_s, want_s):
-        if not all(_same(x, y, rel, abs_) for x, y in zip(g, w)):
+        if not all(_same(x, y, rel, t) for x, y, t in zip(g, w, tols)):
             problems.append(f"row differs:\n  spark {g}\n  ref   {w}")
             if len(problems) > 5:
                 break

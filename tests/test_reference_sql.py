@@ -9,10 +9,7 @@ from marketweave.plans import queries as q
 from marketweave.plans import reference_sql
 
 NAMES = sorted(reference_sql.BY_QUERY)
-FUNCS = {
-    name: getattr(q, name if hasattr(q, name) else f"{name}_bars")
-    for name in NAMES
-}
+FUNCS = {name: getattr(q, name) for name in NAMES}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
