@@ -564,3 +564,38 @@ def open_alert_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def retrain_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return al.retrain_outcome_summary(_t(spark, root, tb.RETRAINING_JOBS))
+
+
+# ---- streams -------------------------------------------------------------------------------
+# File stream sources list a folder or a glob; each landed table is one file, so the
+# source is the glob that matches exactly that file.
+
+def _file_glob(root: str, name: str) -> str:
+    return os.path.join(root, f"{name}[.]parquet")
+
+
+def live_ticks(spark: SparkSession, root: str) -> DataFrame:
+    from marketweave.streaming.live_ticks import run_live_ticks
+
+    return run_live_ticks(spark, _file_glob(root, tb.TICKS), _run_dir(spark, "live-ticks"))
+
+
+def stream_intraday_merge(spark: SparkSession, root: str) -> DataFrame:
+    from marketweave.streaming.intraday_merge import run_intraday_merge
+
+    out = run_intraday_merge(spark, _file_glob(root, tb.LANDED_INTRADAY), _run_dir(spark, "intraday-stream"))
+    return out.select("ticker", "interval", "date", "close", "return", "sma_5", "sma_20", "rsi_14", "volatility")
+
+
+def stream_sync_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Feature files from the daily job arrive as a stream; each batch is upserted and drift-checked."""
+    from marketweave.streaming.sync_drift import run_sync_drift
+
+    out = _run_dir(spark, "sync-stream")
+    run = jobs.run_daily_job(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES), os.path.join(out, "daily"), AS_OF)
+    base, _ = jobs.snapshot_baseline(run.features, os.path.join(out, "baseline"), CUTOFF)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in run.features.schema.fields)
+    serving = run_sync_drift(
+        spark, os.path.join(out, "daily", "features"), schema, os.path.join(out, "stream"), base, FIRST_LOAD_TS, max_files_per_trigger=4
+    )
+    return serving.select("ticker", "date", "close", "created_at", "updated_at")
