@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.operators.drift import severity
@@ -323,12 +323,3 @@ def drift_alert_rows(drift_rows: DataFrame, summary: DataFrame, run_ts: datetime
         F.lit(False).alias("acknowledged"),
         ts.alias("detected_at"),
     )
-
-
-def severity_of(score: Column) -> Column:
-    return severity(score)
-
-
-def latest_pending(jobs: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ticker").orderBy(F.col("triggered_at").desc())
-    return jobs.where(F.col("status") == "pending").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -14,7 +14,7 @@ import zlib
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.operators.alerts import (
@@ -39,7 +39,7 @@ from marketweave.operators.indicators import daily_features, intraday_features
 from marketweave.operators.screens import lookback_window
 from marketweave.operators.serving import constraint_failures, to_serving_types, upsert_serving
 from marketweave.operators.summaries import feature_profile
-from marketweave.sources.sinks import append_new_keys, path_exists, replace_table
+from marketweave.sources.sinks import append_new_keys, replace_table
 from marketweave.sources.tables import DEFAULT_AS_OF
 
 BASELINE_CUTOFF = date(2024, 6, 30)
@@ -223,11 +223,3 @@ def retrain_trigger(
     if jobs_path is not None:
         append_new_keys(jobs_path, new_jobs, ["id"])
     return decisions, requests, new_jobs
-
-
-def alert_log_after(log: DataFrame, alerts: DataFrame, run_ts: datetime) -> DataFrame:
-    return append_alerts(log, alerts, run_ts)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

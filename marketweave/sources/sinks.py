@@ -7,11 +7,9 @@ leaves the same table behind.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketweave.sources.tables import shared_dir
 
@@ -51,13 +49,3 @@ def append_new_keys(existing_path: str, rows: DataFrame, key_cols: Sequence[str]
     if n:
         staged.write.mode("append").parquet(existing_path)
     return n
-
-
-def ensure_dir(path: str) -> str:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def with_literal_columns(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
