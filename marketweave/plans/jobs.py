@@ -43,6 +43,8 @@ from marketweave.sources.sinks import append_new_keys, replace_table
 from marketweave.sources.tables import DEFAULT_AS_OF
 
 BASELINE_CUTOFF = date(2024, 6, 30)
+# Rows per load request when the serving table is exported in batches.
+SYNC_BATCH_ROWS = 1000
 FEATURE_COLUMNS = (
     "ticker", "date", "open", "high", "low", "close", "adj_close", "volume", "fx_rate", "converted",
     "daily_return", "sma_20", "sma_50", "rsi_14", "macd", "volatility",
@@ -127,7 +129,7 @@ def sync_serving(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("accepted")).alias("loaded"),
         F.count_if(~F.col("accepted")).alias("rejected"),
-    ).withColumn("dry_run", F.lit(dry_run))
+    ).withColumn("batches", F.ceil(F.col("total") / F.lit(SYNC_BATCH_ROWS)).cast("long")).withColumn("dry_run", F.lit(dry_run))
     if dry_run or out_dir is None:
         return SyncResult(merged, rejected, summary)
     serving = replace_table(merged, os.path.join(out_dir, "serving"), sort_cols=("ticker", "date"))

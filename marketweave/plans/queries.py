@@ -351,6 +351,11 @@ def sync_serving_table(spark: SparkSession, root: str) -> DataFrame:
     return second.serving
 
 
+def sync_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of a dry-run load of all feature rows: total, loaded, rejected and 1000-row batches."""
+    return jobs.sync_serving(_features(spark, root), None, SECOND_LOAD_TS, None, dry_run=True).summary
+
+
 def incremental_load_ranges(spark: SparkSession, root: str) -> DataFrame:
     from marketweave.operators.policy import incremental_ranges
 

@@ -573,7 +573,7 @@ FROM z""")
 
 TO_SERVING_TYPES_SQL = _serv("SELECT *, false AS overflow FROM serving_rows")
 
-ENFORCE_CONSTRAINTS_SQL = _serv(""",
+_CONSTRAINT_CTES = """
 c AS (SELECT *, count(*) OVER (PARTITION BY ticker, date) > 1 AS dup FROM serving_rows),
 f AS (SELECT ticker, date, list_filter([
     CASE WHEN ticker IS NULL OR date IS NULL THEN 'key_null' END,
@@ -582,7 +582,9 @@ f AS (SELECT ticker, date, list_filter([
     CASE WHEN high < close THEN 'high_close' END, CASE WHEN low > open THEN 'low_open' END,
     CASE WHEN low > close THEN 'low_close' END, CASE WHEN rsi_14 < 0 OR rsi_14 > 100 THEN 'rsi_range' END,
     CASE WHEN volume < 0 THEN 'volume_negative' END, CASE WHEN dup THEN 'duplicate_key' END], lambda x: x IS NOT NULL) AS failed
-  FROM c)
+  FROM c)"""
+
+ENFORCE_CONSTRAINTS_SQL = _serv(",\n" + _CONSTRAINT_CTES + """
 SELECT ticker, date, failed, len(failed) = 0 AS accepted FROM f""")
 
 _TWO_LOADS = f""",
@@ -623,6 +625,11 @@ SELECT ticker, age_hours, tier,
   CASE WHEN tier IN ('fresh', 'acceptable') THEN 'green' WHEN tier IN ('stale', 'no_data') THEN 'yellow' ELSE 'red' END AS colour
 FROM t""")
 
+SYNC_SUMMARY_SQL = _serv(",\n" + _CONSTRAINT_CTES + """
+SELECT count(*) AS total, count(*) FILTER (WHERE len(failed) = 0) AS loaded, count(*) FILTER (WHERE len(failed) > 0) AS rejected,
+  CAST(ceil(count(*) / 1000.0) AS BIGINT) AS batches, true AS dry_run
+FROM f""")
+
 BY_QUERY: dict[str, str] = {
     "clean_daily_bars": CLEAN_DAILY_BARS_SQL,
     "merge_keep_last": MERGE_KEEP_LAST_SQL,
@@ -691,4 +698,5 @@ BY_QUERY: dict[str, str] = {
     "sync_serving_table": SYNC_SERVING_TABLE_SQL,
     "row_freshness": ROW_FRESHNESS_SQL,
     "health_score": HEALTH_SCORE_SQL,
+    "sync_summary": SYNC_SUMMARY_SQL,
 }
