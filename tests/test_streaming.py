@@ -60,3 +60,41 @@ def test_live_ticks_redelivery_late_and_restart(spark):
     assert (r.last_price, r.prev_price, r.buffered) == (15.0, 14.0, 4)
     assert abs(r.change_pct - 100 / 14) < 1e-9
     assert [tuple(x) for x in run_live_ticks(spark, src, out_dir, buffer_size=4).collect()] == [tuple(r)]
+
+
+def _feature_rows(spark, tickers, days, start):
+    from datetime import date as _date
+
+    rows = []
+    for t_i, t in enumerate(tickers):
+        for d in range(days):
+            px = 100.0 + t_i + (d % 5)
+            rows.append((t, _date(2024, 1, 1) + timedelta(days=start + d), px, px + 1, px - 1, px, None, 1000.0, None, False,
+                         0.001 * (d % 3), px, px, 40.0 + d % 20, 0.5, 0.01))
+    schema = ("ticker string, date date, open double, high double, low double, close double, adj_close double, volume double, "
+              "fx_rate double, converted boolean, daily_return double, sma_20 double, sma_50 double, rsi_14 double, macd double, volatility double")
+    return spark.createDataFrame(rows, schema), schema
+
+
+def test_sync_stream_replay_and_drift_failure(spark):
+    from marketweave.streaming.sync_drift import run_sync_drift
+
+    folder = tempfile.mkdtemp(prefix="mw-sync-")
+    first, schema = _feature_rows(spark, ["A", "B"], 40, 0)
+    second, _ = _feature_rows(spark, ["A", "C"], 40, 30)
+    src = os.path.join(folder, "src")
+    first.coalesce(1).write.parquet(os.path.join(src, "b0"))
+    second.coalesce(1).write.parquet(os.path.join(src, "b1"))
+    start = datetime(2024, 7, 1)
+    # A baseline whose feature text cannot be read as numbers makes every drift run fail.
+    broken = first.withColumn("sma_20", F.lit("not a number"))
+    out = os.path.join(folder, "out")
+    serving = run_sync_drift(spark, os.path.join(src, "b*"), schema, out, broken, start)
+    rows = {(r.ticker, r.date): r for r in serving.collect()}
+    assert len(rows) == 70 + 40 + 40  # A spans 70 distinct days, B and C 40 each
+    a_old = rows[("A", first.collect()[0].date)]
+    assert a_old.created_at == start and a_old.updated_at == start
+    runs = spark.read.parquet(os.path.join(out, "drift_runs")).collect()
+    assert {r.status for r in runs} == {"failed"} and len(runs) == 2
+    again = run_sync_drift(spark, os.path.join(src, "b*"), schema, out, broken, start)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, serving.collect()))
