@@ -49,3 +49,42 @@ def test_ks_and_psi_match_numpy(long_pdf):
         assert ps[(t, f)] == pytest.approx(_psi(base, cur), rel=1e-6, abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+def _grade(s):
+    return "LOW" if s < 0.3 else "MEDIUM" if s < 0.6 else "HIGH" if s < 0.85 else "CRITICAL"
+
+
+def test_summary_digest_and_policy_match_pandas(spark, data_dir):
+    from marketweave.operators import alerts as al
+
+    root = os.path.join(data_dir, "sf0.01")
+    drift = q._default_drift(spark, root)
+    d = drift.toPandas()
+    summary = dr.ticker_drift_summary(drift)
+    got = {r.ticker: r for r in summary.collect()}
+    hit = d[d.drifted]
+    assert set(got) == set(hit.ticker)
+    for t, g in hit.groupby("ticker"):
+        assert list(got[t].features) == sorted(g.feature)
+        assert got[t].avg_score == pytest.approx(g.score.mean())
+        assert got[t].severity == _grade(g.score.mean())
+    decisions = q._decisions(spark, root, summary)
+    digest = {r.ticker: r for r in al.alert_digest(drift, summary, decisions).collect()}
+    for t, g in hit.groupby("ticker"):
+        top = g.sort_values(["p_value", "feature"]).head(5)
+        want = ", ".join(f"{f} (p={p:.4f})" for f, p in zip(top.feature, top.p_value))
+        assert digest[t].top_features == want
+        assert digest[t].more == max(len(g) - 5, 0)
+        assert digest[t].notice == "disabled"
+    cfg = spark.read.parquet(os.path.join(root, "ticker_config.parquet")).toPandas().set_index("ticker")
+    pol = {(r.ticker, r.feature): r for r in dr.policy_feature_drift(drift, al.effective_ticker_policy(spark.read.parquet(os.path.join(root, "ticker_config.parquet")))).collect()}
+    for _, row in d.iterrows():
+        c = cfg.loc[row.ticker] if row.ticker in cfg.index else None
+        enabled = True if c is None or c.enabled is None or c.enabled != c.enabled else bool(c.enabled)
+        if not enabled:
+            assert (row.ticker, row.feature) not in pol
+            continue
+        a = 0.05 if c is None or c.drift_threshold is None else float(c.drift_threshold)
+        t = 0.2 if c is None or c.psi_threshold is None else float(c.psi_threshold)
+        assert pol[(row.ticker, row.feature)].drifted == bool(row.p_value < a or row.psi >= t)
