@@ -7,8 +7,17 @@ ticks every tick is in the buffer, so de-duplication and the count are exact;
 beyond that the count is capped anyway and an old redelivery sorts below the
 kept ticks and is dropped again. State never grows past the buffer.
 
-Every micro-batch writes the updated tickers into its own folder (replaced
-when a batch is replayed), and the current view is the newest row per ticker.
+A busy ticker can carry a large share of all ticks, so its state is split
+into `buckets` keyed by a hash of tick_id. Each bucket keeps its own newest
+`buffer_size` ticks; a redelivered tick always hashes to the same bucket, so
+de-duplication stays exact. The newest ticks of the ticker are among the
+buckets' newest ticks, and min(sum of bucket sizes, buffer_size) equals
+min(distinct ticks, buffer_size), so merging the buckets gives exactly the
+single-buffer answer while a hot ticker's ticks are processed by several tasks.
+
+Every micro-batch writes the updated buckets into its own folder (replaced
+when a batch is replayed), and the current view merges each ticker's newest
+bucket states.
 """
 
 from __future__ import annotations
@@ -23,7 +32,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 TICK_SCHEMA = "tick_id bigint, ticker string, ts timestamp, price double, received_at timestamp"
 STATE_SCHEMA = "ids array<bigint>, ts array<bigint>, prices array<double>"
-OUT_SCHEMA = "ticker string, last_ts_us bigint, last_price double, prev_price double, buffered int"
+OUT_SCHEMA = (
+    "ticker string, bucket int, t1_ts bigint, t1_id bigint, t1_price double, "
+    "t2_ts bigint, t2_id bigint, t2_price double, buffered int"
+)
 
 
 def _buffer_update(buffer_size: int):
@@ -44,13 +56,17 @@ def _buffer_update(buffer_size: int):
         if allt.empty:
             return
         last = allt.iloc[-1]
-        prev = allt.iloc[-2]["price"] if len(allt) > 1 else None
+        prev = allt.iloc[-2] if len(allt) > 1 else None
         yield pd.DataFrame(
             {
                 "ticker": [key[0]],
-                "last_ts_us": [int(last["ts_us"])],
-                "last_price": [float(last["price"])],
-                "prev_price": [prev],
+                "bucket": [int(key[1])],
+                "t1_ts": [int(last["ts_us"])],
+                "t1_id": [int(last["tick_id"])],
+                "t1_price": [float(last["price"])],
+                "t2_ts": [None if prev is None else int(prev["ts_us"])],
+                "t2_id": [None if prev is None else int(prev["tick_id"])],
+                "t2_price": [None if prev is None else float(prev["price"])],
                 "buffered": [len(allt)],
             }
         )
@@ -64,6 +80,7 @@ def start_live_ticks(
     out_dir: str,
     buffer_size: int = 100,
     max_files_per_trigger: int = 1,
+    buckets: int = 8,
 ):
     """Start the stream over tick files at source_path; runs all available input, then stops."""
     ticks = (
@@ -71,9 +88,15 @@ def start_live_ticks(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_path)
         .where(F.col("price").isNotNull())
-        .select("ticker", "tick_id", F.unix_micros("ts").alias("ts_us"), "price")
+        .select(
+            "ticker",
+            F.pmod(F.xxhash64("tick_id"), F.lit(buckets)).cast("int").alias("bucket"),
+            "tick_id",
+            F.unix_micros("ts").alias("ts_us"),
+            "price",
+        )
     )
-    updates = ticks.groupBy("ticker").applyInPandasWithState(
+    updates = ticks.groupBy("ticker", "bucket").applyInPandasWithState(
         _buffer_update(buffer_size), OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     updates_path = os.path.join(out_dir, "updates")
@@ -92,25 +115,50 @@ def start_live_ticks(
     )
 
 
-def live_ticks_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest state per ticker: last price, previous price, change and buffer size."""
+def live_ticks_view(spark: SparkSession, out_dir: str, buffer_size: int = 100) -> DataFrame:
+    """Per ticker: last tick, the tick before it, change, change percent and buffer size."""
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    w = Window.partitionBy("ticker").orderBy(F.col("batch_id").desc())
-    latest = updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    newest = Window.partitionBy("ticker", "bucket").orderBy(F.col("batch_id").desc())
+    states = updates.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    ticks = states.select(
+        "ticker",
+        "buffered",
+        F.explode(
+            F.array(
+                F.struct(F.col("t1_ts").alias("ts"), F.col("t1_id").alias("id"), F.col("t1_price").alias("price")),
+                F.struct(F.col("t2_ts").alias("ts"), F.col("t2_id").alias("id"), F.col("t2_price").alias("price")),
+            )
+        ).alias("_t"),
+    ).where(F.col("_t.ts").isNotNull())
+    order = Window.partitionBy("ticker").orderBy(F.col("_t.ts").desc(), F.col("_t.id").desc())
+    ranked = ticks.withColumn("_rk", F.row_number().over(order)).where(F.col("_rk") <= 2)
+    per_bucket = states.groupBy("ticker").agg(F.sum("buffered").alias("_n"))
+    top = ranked.groupBy("ticker").agg(
+        F.max(F.when(F.col("_rk") == 1, F.col("_t.ts"))).alias("_ts"),
+        F.max(F.when(F.col("_rk") == 1, F.col("_t.price"))).alias("last_price"),
+        F.max(F.when(F.col("_rk") == 2, F.col("_t.price"))).alias("prev_price"),
+    )
     change = F.col("last_price") - F.col("prev_price")
-    return latest.select(
+    return top.join(per_bucket, "ticker").select(
         "ticker",
-        F.timestamp_micros("last_ts_us").alias("last_ts"),
+        F.timestamp_micros("_ts").alias("last_ts"),
         "last_price",
         "prev_price",
         change.alias("change"),
         F.when(F.col("prev_price") != 0, change / F.col("prev_price") * F.lit(100.0)).alias("change_pct"),
-        F.col("buffered").cast("int").alias("buffered"),
+        F.least(F.col("_n"), F.lit(buffer_size)).cast("int").alias("buffered"),
     )
 
 
-def run_live_ticks(spark: SparkSession, source_path: str, out_dir: str, buffer_size: int = 100, max_files_per_trigger: int = 1) -> DataFrame:
+def run_live_ticks(
+    spark: SparkSession,
+    source_path: str,
+    out_dir: str,
+    buffer_size: int = 100,
+    max_files_per_trigger: int = 1,
+    buckets: int = 8,
+) -> DataFrame:
     """Run the stream to the end of the available input and return the current view."""
-    q = start_live_ticks(spark, source_path, out_dir, buffer_size, max_files_per_trigger)
+    q = start_live_ticks(spark, source_path, out_dir, buffer_size, max_files_per_trigger, buckets)
     q.awaitTermination()
-    return live_ticks_view(spark, out_dir)
+    return live_ticks_view(spark, out_dir, buffer_size)

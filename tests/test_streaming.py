@@ -98,3 +98,13 @@ def test_sync_stream_replay_and_drift_failure(spark):
     assert {r.status for r in runs} == {"failed"} and len(runs) == 2
     again = run_sync_drift(spark, os.path.join(src, "b*"), schema, out, broken, start)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, serving.collect()))
+
+
+def test_live_ticks_counts_distinct_ticks_across_buckets(spark):
+    t0 = datetime(2024, 12, 17, 4)
+    ticks = [(i, "CC", t0 + timedelta(seconds=i), 1.0 * i, t0) for i in range(1, 8)]
+    folder = tempfile.mkdtemp(prefix="mw-ticks-")
+    # The same ticks arrive twice, in two files.
+    src = _write_batches(spark, [ticks, ticks[::-1]], TICK_SCHEMA, folder)
+    r = run_live_ticks(spark, src, os.path.join(folder, "out"), buffer_size=100, buckets=3).collect()[0]
+    assert (r.last_price, r.prev_price, r.buffered) == (7.0, 6.0, 7)
