@@ -56,6 +56,21 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return tb.materialize(jobs.daily_feature_plan(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES)))
 
 
+def _landed_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
+    """Landed daily rows of one ticker. The file-name predicate reaches the Parquet scan, so
+    other tickers' row groups are skipped; the second condition keeps it exact."""
+    landed = _t(spark, root, tb.LANDED_BARS)
+    return landed.where(
+        F.col("source_file").isin(f"{ticker}_raw.csv", ticker) & (daily_ticker(F.col("source_file")) == ticker)
+    )
+
+
+def _features_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
+    """One ticker's features. Every indicator is computed per ticker, so restricting the
+    input first gives the same rows as filtering the full table afterwards."""
+    return jobs.daily_feature_plan(_landed_of(spark, root, ticker), _t(spark, root, tb.FX_RATES))
+
+
 def _serving_rows(spark: SparkSession, root: str) -> DataFrame:
     return sv.to_serving_types(_features(spark, root))
 
@@ -150,7 +165,8 @@ def build_intraday_features(spark: SparkSession, root: str) -> DataFrame:
 
 def smooth_close(spark: SparkSession, root: str) -> DataFrame:
     ticker = _first_daily_ticker(spark, root)
-    return ind.smooth_close(_bars(spark, root), lambda df: df.where(F.col("ticker") == ticker), 30, "sma", 20)
+    bars = cl.clean_daily_bars(_landed_of(spark, root, ticker))
+    return ind.smooth_close(bars, lambda df: df.where(F.col("ticker") == ticker), 30, "sma", 20)
 
 
 # ---- serving reads -----------------------------------------------------------
@@ -162,17 +178,17 @@ def training_data(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_training_data(spark: SparkSession, root: str) -> DataFrame:
     t = _first_daily_ticker(spark, root)
-    return sc.trailing_training_data(_features(spark, root), t, AS_OF_DATE, 90).select("ticker", "date", "close", "rsi_14", "daily_return")
+    return sc.trailing_training_data(_features_of(spark, root, t), t, AS_OF_DATE, 90).select("ticker", "date", "close", "rsi_14", "daily_return")
 
 
 def ticker_series(spark: SparkSession, root: str) -> DataFrame:
     t = _first_daily_ticker(spark, root)
-    return sc.ticker_series(_features(spark, root), t).select("ticker", "date", "close", "rsi_14")
+    return sc.ticker_series(_features_of(spark, root, t), t).select("ticker", "date", "close", "rsi_14")
 
 
 def ticker_range(spark: SparkSession, root: str) -> DataFrame:
     t = _first_daily_ticker(spark, root)
-    return sc.ticker_range(_serving_rows(spark, root), t, RANGE_START, date(2024, 12, 31))
+    return sc.ticker_range(sv.to_serving_types(_features_of(spark, root, t)), t, RANGE_START, date(2024, 12, 31))
 
 
 def changed_since(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +201,8 @@ def latest_per_ticker(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_bars(spark: SparkSession, root: str) -> DataFrame:
-    return sc.recent_bars(_features(spark, root), _first_daily_ticker(spark, root), 30)
+    t = _first_daily_ticker(spark, root)
+    return sc.recent_bars(_features_of(spark, root, t), t, 30)
 
 
 def top_performers(spark: SparkSession, root: str) -> DataFrame:
