@@ -630,6 +630,37 @@ SELECT count(*) AS total, count(*) FILTER (WHERE len(failed) = 0) AS loaded, cou
   CAST(ceil(count(*) / 1000.0) AS BIGINT) AS batches, true AS dry_run
 FROM f""")
 
+_MONITORED = ("sma_20", "sma_50", "rsi_14", "macd", "volatility", "daily_return")
+_LONG_SIDES = ",\nlong AS (\n" + "\nUNION ALL\n".join(
+    f"  SELECT ticker, '{f}' AS feature, CASE WHEN date <= {CUTOFF} THEN 'baseline' ELSE 'current' END AS side, {f} AS value "
+    f"FROM features WHERE {f} IS NOT NULL AND NOT isnan({f})"
+    for f in _MONITORED
+) + "\n)"
+
+CAPPED_SAMPLE_SQL = _feat(_LONG_SIDES + """,
+n AS (SELECT ticker, feature, side, count(*) AS n_input FROM long GROUP BY ALL),
+p AS (SELECT ticker, feature, coalesce(max(n_input) FILTER (WHERE side = 'baseline'), 0) AS nb,
+             coalesce(max(n_input) FILTER (WHERE side = 'current'), 0) AS nc FROM n GROUP BY ALL)
+SELECT n.ticker, n.feature, n.side, n.n_input,
+  CASE WHEN p.nb < 30 OR p.nc < 30 THEN 0 ELSE least(n.n_input, 5000) END AS n_kept,
+  (p.nb < 30 OR p.nc < 30) AS skipped
+FROM n JOIN p USING (ticker, feature)""")
+
+DRIFT_DISTRIBUTIONS_SQL = _serv(""",
+w AS (SELECT ticker, CAST(daily_return AS DOUBLE) AS r,
+        CASE WHEN row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 7 THEN 'current' ELSE 'baseline' END AS side,
+        row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn, count(*) OVER (PARTITION BY ticker) AS n
+      FROM serving_rows),
+v AS (SELECT ticker, side, r FROM w WHERE n >= 37 AND rn <= 37 AND r IS NOT NULL),
+b AS (SELECT ticker, min(r) AS lo, max(r) AS hi, (max(r) - min(r)) / 20 AS wd FROM v GROUP BY ticker),
+c AS (SELECT v.ticker, v.side, CAST(CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((v.r - b.lo) / b.wd), 19) END AS INTEGER) AS bin, count(*) AS cnt
+      FROM v JOIN b USING (ticker) GROUP BY ALL),
+g AS (SELECT b.ticker, s.side, CAST(k.bin AS INTEGER) AS bin, b.lo, b.wd
+      FROM b CROSS JOIN (VALUES ('baseline'), ('current')) s(side) CROSS JOIN range(20) k(bin))
+SELECT g.ticker, g.side, g.bin, g.lo + g.bin * g.wd AS bin_lo, g.lo + g.bin * g.wd + g.wd AS bin_hi,
+  CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c USING (ticker, side, bin)""")
+
 BY_QUERY: dict[str, str] = {
     "clean_daily_bars": CLEAN_DAILY_BARS_SQL,
     "merge_keep_last": MERGE_KEEP_LAST_SQL,
@@ -699,4 +730,6 @@ BY_QUERY: dict[str, str] = {
     "row_freshness": ROW_FRESHNESS_SQL,
     "health_score": HEALTH_SCORE_SQL,
     "sync_summary": SYNC_SUMMARY_SQL,
+    "capped_sample": CAPPED_SAMPLE_SQL,
+    "drift_distributions": DRIFT_DISTRIBUTIONS_SQL,
 }
