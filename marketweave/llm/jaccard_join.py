@@ -79,11 +79,16 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return top["shingle"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
 
 
+def _parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Packed bits; bit i is the parity of the hashes that are i modulo bits."""
+    return np.packbits((np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
 def _profiles(docs: DataFrame, frequent) -> DataFrame:
     """Per row: set size, class (hash of the set), bit sketch and the short lists it must be merged from.
 
-    Bit i of the sketch is the parity of the hashes that fall on i, so two
-    sketches differ in no more bits than the sets have elements apart.
+    Two sketches differ in no more bits than the sets have elements apart. Sets
+    too large for the common sketch also get a fine one, a bit for each element.
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +97,13 @@ def _profiles(docs: DataFrame, frequent) -> DataFrame:
         known, counts = frequent.value
         seen: set[int] = set()
         for batch in small_batches(batches):
-            sizes, classes, sketches, rare, common = [], [], [], [], []
+            sizes, classes, sketches, fine, rare, common = [], [], [], [], [], []
             for s in _sets(batch["text"]):
                 cls = xxhash.xxh3_64_intdigest(s.tobytes()) >> 1
-                bits = np.bincount((s % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
                 sizes.append(len(s))
                 classes.append(cls)
-                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                sketches.append(_parities(s, 64 * SKETCH_LONGS).view(np.int64))
+                fine.append(_parities(s, 1 << (len(s) - 1).bit_length()).tobytes() if len(s) > 64 * SKETCH_LONGS else None)
                 short = common_short = s[:0].view(np.int64)
                 if len(s) and cls not in seen:
                     seen.add(cls)
@@ -114,11 +119,12 @@ def _profiles(docs: DataFrame, frequent) -> DataFrame:
                 common.append(common_short)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())] + [pa.array(x, longs) for x in (sketches, rare, common)],
-                names=["doc_id", "n_shingles", "class", "sketch", "rare", "common"],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(fine, pa.binary())]
+                + [pa.array(x, longs) for x in (sketches, rare, common)],
+                names=["doc_id", "n_shingles", "class", "fine", "sketch", "rare", "common"],
             )
 
-    schema = "doc_id long, n_shingles long, class long, sketch array<long>, rare array<long>, common array<long>"
+    schema = "doc_id long, n_shingles long, class long, fine binary, sketch array<long>, rare array<long>, common array<long>"
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
@@ -130,6 +136,27 @@ def _can_link() -> Column:
     return (100 * low >= PERCENT * high) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (low + high))
 
 
+def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The (u, v) pairs that the fine sketches of large sets leave possible."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, n in zip(batch["fu"].to_pylist(), batch["fv"].to_pylist(), batch["n"].to_pylist(), strict=True):
+                if x is None or y is None:
+                    keep.append(True)
+                    continue
+                a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+                # Parities modulo a smaller power of two are those of the halves together.
+                apart = np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum()
+                keep.append((100 + PERCENT) * int(apart) <= (100 - PERCENT) * n)
+            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+
+    left, right = (classes.where("fine IS NOT NULL").select(F.col("class").alias(c), F.col("fine").alias(f"f{c}"), F.col("n").alias(f"n{c}")) for c in "uv")
+    joined = pairs.join(left, "u", "left").join(right, "v", "left")
+    return joined.select("u", "v", "fu", "fv", (F.col("nu") + F.col("nv")).alias("n")).mapInArrow(compare, "u long, v long")
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The (u, v) pairs of classes whose sets reach the threshold."""
     nodes = pairs.select(F.explode(F.array("u", "v")).alias("class")).distinct()
@@ -163,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(
         profiles.where("n_shingles > 0")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.min("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.min("sketch").alias("sketch"), F.min("fine").alias("fine")),
         "jaccard-classes",
     )
 
@@ -180,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pivots = postings.groupBy("shingle").agg(F.min("class").alias("v"))
     starred = postings.join(pivots, "shingle").where("class <> v").select(F.col("class").alias("u"), "v").distinct()
-    first = stored(candidates(starred).groupBy("u").agg(F.min("v").alias("v")), "jaccard-pivots")
+    first = stored(_plausible(candidates(starred), classes).groupBy("u").agg(F.min("v").alias("v")), "jaccard-pivots")
     links = stored(_verified(first, classes, docs), "jaccard-links")
     component = connected_components(links)
 
@@ -199,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
         .distinct()
     )
-    more = _verified(stored(across, "jaccard-across"), classes, docs)
+    more = _verified(stored(_plausible(across, classes), "jaccard-across"), classes, docs)
     component = stored(connected_components(links.unionByName(more)).withColumnRenamed("node", "class"), "jaccard-components")
 
     members = classes.select("class", "rep").join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
