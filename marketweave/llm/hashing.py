@@ -108,7 +108,11 @@ def shared_keys(pairs: DataFrame, partitions: int) -> DataFrame:
 
 
 def text_partitions(docs: DataFrame, bytes_per_partition: int = 16 << 20) -> int:
-    """Partitions for one row of 16 bytes per few words of docs, from the size of its input."""
+    """Partitions for one row of 16 bytes per few words of docs, from the size of its input.
+
+    Input that isn't read from files has no known size; it gets the session's number.
+    """
     spark = docs.sparkSession
     size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return int(min(max(size // bytes_per_partition, int(spark.conf.get("spark.sql.shuffle.partitions"))), 100_000))
+    known = size // bytes_per_partition if size < 1 << 53 else 0
+    return max(known, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -25,7 +25,7 @@ from marketweave.llm.common import let
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 20
-MARKERS = ("license", "licensed", "licence", "licensor", "copyright", "permission", "redistribution", "redistributions", "rights", "domain", "warranty")
+MARKERS = ("license", "licensed", "licence", "licensor", "copyright", "permission", "granted", "binary", "redistribution", "redistributions", "rights", "domain", "warranty")
 
 # Usual public notices; several may stand for one license.
 NOTICES = (

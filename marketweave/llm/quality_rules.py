@@ -9,9 +9,8 @@ Everything is DataFrame expressions inside one row, so the ledger needs no
 shuffle whatever the sizes of sources or documents.
 
 Defined results: a null or empty text has no words and fails `few_words`; null
-ids and repeated rows are measured like any other row; other columns pass
-through `apply_policy` untouched, except that columns named like a ledger column
-are replaced.
+ids and repeated rows are measured like any other row. `apply_policy` returns all
+columns untouched; `rule_ledger` replaces columns named like one of its own.
 """
 
 from __future__ import annotations
@@ -119,7 +118,8 @@ def violates(policy: str) -> Column:
 
 def apply_policy(docs: DataFrame, policy: str = "v1", text_col: str = "text") -> DataFrame:
     """The rows of docs that the policy keeps, with the columns of docs."""
-    return rule_ledger(docs, text_col).where(~violates(policy)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("text"))
+    return rule_ledger(rows).where(~violates(policy)).select("_row.*")
 
 
 def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:

@@ -128,9 +128,10 @@ def _searched(docs: DataFrame, shared: DataFrame) -> DataFrame:
             yield _batch(anchor=s["anchor"][pick], segment=s["segment"][pick], doc_id=ids, words=pa.array(text, pa.binary()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         table = table.sort_by("anchor").combine_chunks()
         anchor, segment, doc = (table[c].to_numpy() for c in ("anchor", "segment", "doc_id"))
         text = table["words"].chunk(0)

@@ -75,9 +75,8 @@ class Automaton:
         for state, byte in steps:
             step[slice(None) if byte is None else byte, state // 64] |= np.uint64(1 << state % 64)
         for state, wide in loops:
-            loop[:, state // 64] |= np.uint64(1 << state % 64)
-            if not wide:
-                loop[ord("/"), state // 64] &= ~np.uint64(1 << state % 64)
+            accepts = np.arange(256) != (-1 if wide else ord("/"))
+            loop[accepts, state // 64] |= np.uint64(1 << state % 64)
         self.step, self.loop, self.ends = step, loop, np.array(ends)
         self.start = np.zeros(words, np.uint64)
         for state in starts:
