@@ -29,13 +29,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Older blocks contributing to the carry; with R^3 <= e^-50 the rest is below rounding.
+# Older blocks contributing to the carry; with R^3 <= e^-750 the rest is
+# below the smallest double, so even means that decay towards zero stay exact.
 CARRY_BLOCKS = 3
-CARRY_LOG_BOUND = 50.0
+CARRY_LOG_BOUND = 750.0
 
 
 def block_rows_for(alphas: Sequence[float]) -> int:
-    """Block length B such that (1 - a)^(B * CARRY_BLOCKS) <= e^-50 for every a."""
+    """Block length B such that (1 - a)^(B * CARRY_BLOCKS) <= e^-750 for every a."""
     slowest = min(-math.log(1.0 - a) for a in alphas)
     b = math.ceil(CARRY_LOG_BOUND / (CARRY_BLOCKS * slowest))
     fastest = max(-math.log(1.0 - a) for a in alphas)

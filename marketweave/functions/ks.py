@@ -5,8 +5,9 @@ assignment of the pooled sample to the two sides is a monotone lattice path
 from (0, 0) to (n, m); the statistic of a path is max |i*m - j*n|. The p-value
 is the share of paths that reach |i*m - j*n| >= h somewhere (Hodges, 1958).
 
-The share of paths that stay strictly inside is propagated as a probability,
-A(i, j) = A(i-1, j) * i/(i+j) + A(i, j-1) * j/(i+j), which never overflows,
+The share of paths that have touched the bound is propagated as a probability,
+A(i, j) = A(i-1, j) * i/(i+j) + A(i, j-1) * j/(i+j), which never overflows
+and needs no subtraction, so tiny p-values keep their digits,
 one anti-diagonal at a time so that each step is a vector operation.
 
 Only distinct (n, m, h) triples reach this function, one row each, so it runs
@@ -30,7 +31,6 @@ def ks_exact_pvalue(n: int, m: int, h: int) -> float:
         return 1.0
     # a[i] = A(i, k - i) on the current anti-diagonal k; zero outside its support.
     a = np.zeros(n + 1)
-    a[0] = 1.0
     for k in range(1, n + m + 1):
         lo, hi = max(0, k - m), min(n, k)
         i = np.arange(lo, hi + 1, dtype=np.float64)
@@ -41,9 +41,9 @@ def ks_exact_pvalue(n: int, m: int, h: int) -> float:
             start = max(lo, 1)
             nxt[start : hi + 1] += a[start - 1 : hi] * (i[start - lo :] / k)
         outside = np.abs(i * m - (k - i) * n) >= h
-        nxt[lo : hi + 1][outside] = 0.0
+        nxt[lo : hi + 1][outside] = 1.0
         a = nxt
-    return float(min(1.0, max(0.0, 1.0 - a[n])))
+    return float(min(1.0, a[n]))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -57,7 +57,7 @@ def bar_local_time(bar_time: Column) -> Column:
     """Local wall time of an intraday bar; the UTC offset is dropped (09:15+05:30 stays 09:15)."""
     head = F.substring(F.trim(bar_time), 1, 19)
     ok = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(ok, F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    return F.when(ok, head.try_cast("timestamp_ntz"))
 
 
 def is_rupee_listing(ticker: Column) -> Column:

@@ -1,3 +1,4 @@
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,6 +14,11 @@ def test_ks_exact_known_answers(n, m, h, p):
     assert ks_exact_pvalue(n, m, h) == pytest.approx(p, abs=1e-6)
 
 
+def test_ks_tiny_p_values_keep_their_digits():
+    # Only two of all C(60, 30) orders separate the samples completely.
+    assert ks_exact_pvalue(30, 30, 900) == pytest.approx(2 / math.comb(60, 30), rel=1e-9)
+
+
 def _long(spark, base, cur, ticker="T", feature="f"):
     d0 = date(2020, 1, 1)
     rows = [(ticker, feature, "baseline", d0 + timedelta(days=i), float(v)) for i, v in enumerate(base)]
@@ -62,8 +68,8 @@ def test_severity_bands(spark):
 def test_shifted_distribution_drifts_and_stable_does_not(spark):
     # Seeded stand-ins for a drifting and a stable feature.
     rng = np.random.default_rng(42)
-    base = rng.normal(0, 1, 2000)
-    drifted = dr.feature_drift(_long(spark, base, rng.normal(1, 1.2, 500), feature="moved")).collect()[0]
-    stable = dr.feature_drift(_long(spark, base, rng.normal(0, 1, 500), feature="same")).collect()[0]
+    base = rng.normal(5, 2, 1700)
+    drifted = dr.feature_drift(_long(spark, base, rng.normal(7.4, 2.6, 430), feature="moved")).collect()[0]
+    stable = dr.feature_drift(_long(spark, base, rng.normal(5, 2, 430), feature="same")).collect()[0]
     assert drifted.drifted and drifted.psi > 0.2 and drifted.score > 0.5
     assert stable.psi < 0.1

@@ -1,5 +1,6 @@
 """KS and PSI on real feature rows against a direct NumPy computation per (ticker, feature)."""
 
+import math
 import os
 
 import numpy as np
@@ -18,14 +19,15 @@ def long_pdf(spark, data_dir):
 
 
 def _psi(base, cur):
-    edges = np.unique(np.percentile(base, np.linspace(0, 100, 11)))
-    if len(edges) < 3:
-        return 0.0
-    b = np.histogram(base, bins=edges)[0] / len(base)
-    c = np.histogram(cur, bins=edges)[0] / len(cur)
-    b = np.where(b == 0, 0.0001, b)
-    c = np.where(c == 0, 0.0001, c)
-    return float(np.sum((c - b) * np.log(c / b)))
+    """Deciles of the sorted baseline cut the bins; an empty bin counts as one in ten thousand."""
+    place = [k * (len(base) - 1) / 10 for k in range(11)]
+    cuts = sorted({base[int(x)] + (x - int(x)) * (base[min(int(x) + 1, len(base) - 1)] - base[int(x)]) for x in place})
+    total = 0.0
+    for k, low in enumerate(cuts[:-1] if len(cuts) > 2 else []):
+        top = "right" if k == len(cuts) - 2 else "left"
+        was, now = ((np.searchsorted(x, cuts[k + 1], top) - np.searchsorted(x, low)) / len(x) or 1e-4 for x in (base, cur))
+        total += math.log(now / was) * (now - was)
+    return total
 
 
 def test_ks_and_psi_match_numpy(long_pdf):

@@ -91,3 +91,13 @@ def test_daily_features_drop_warmup_rows(spark):
     closes = [100 + math.sin(i / 3) * 5 for i in range(60)]
     out = ind.daily_features(_bars(spark, closes).withColumns({c: F.col("close") for c in ("open", "high", "low")}))
     assert out.count() == 60 - 50 + 1
+
+
+def test_rsi_survives_a_long_flat_stretch(spark):
+    closes = [100 + (i * 7) % 5 for i in range(60)] + [103.0] * 2000
+    got = _col(ind.with_ema_family(_bars(spark, closes), rsi_period=14, macd=None), "rsi_14")
+    gain = loss = None
+    for i in range(1, len(closes)):
+        up, down = max(closes[i] - closes[i - 1], 0), max(closes[i - 1] - closes[i], 0)
+        gain, loss = (up, down) if gain is None else (gain * 13 / 14 + up / 14, loss * 13 / 14 + down / 14)
+        assert i < 14 or got[i] == pytest.approx(100 * gain / (gain + loss), abs=1e-7)
