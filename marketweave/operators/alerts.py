@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.operators.drift import severity
@@ -296,7 +296,7 @@ def retrain_outcome_summary(jobs: DataFrame) -> DataFrame:
     minutes = (F.unix_micros("completed_at") - F.unix_micros("triggered_at")) / F.lit(60_000_000.0)
     return jobs.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("jobs"),
-        *[F.count_if(st == s).alias(s) for s in ("pending", "running", "completed", "failed", "cancelled")],
+        *[F.count_if(st == s).alias(s) for s in JOB_STATUSES],
         F.count_if(F.col("ml_api_status") == "timeout").alias("api_timeouts"),
         F.count_if(F.col("ml_api_status") == "failed").alias("api_failures"),
         F.max("triggered_at").alias("last_triggered"),
@@ -304,6 +304,55 @@ def retrain_outcome_summary(jobs: DataFrame) -> DataFrame:
     )
 
 
+JOB_STATUSES = ("pending", "running", "completed", "failed", "cancelled")
+
+
+def operations_constraints(config: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The rules each policy and job row breaks, in rule order; a NULL passes every rule."""
+
+    def judged(rows: DataFrame, table: str, key: str, rules: dict[str, Column]) -> DataFrame:
+        failed = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+        return rows.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), failed.alias("failed"))
+
+    too_long = F.length("ticker") > 20
+    policies = judged(config, "ticker_config", "ticker", {
+        "ticker_length": too_long,
+        "drift_threshold_range": (F.col("drift_threshold") <= 0) | (F.col("drift_threshold") >= 1),
+        "psi_threshold_range": F.col("psi_threshold") < 0,
+        "interval_range": F.col("min_retrain_interval_hours") < 0,
+    })
+    job_rows = judged(jobs, "retraining_jobs", "id", {"ticker_length": too_long, "job_status": ~F.col("status").isin(*JOB_STATUSES)})
+    return policies.unionByName(job_rows).withColumn("accepted", F.size("failed") == 0)
+
+
+def drift_response_times(alerts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per (ticker, detected_at): the first job triggered from then on, and hours until it started
+    and until any such job completed.
+
+    Alerts and jobs are put in one timeline per ticker, newest first, so the answer is a
+    running minimum and no alert is paired with every job.
+    """
+    raised = alerts.groupBy("ticker", "detected_at").agg(F.countDistinct("feature").alias("features")).withColumn("_at", F.col("detected_at"))
+    started = jobs.where(F.col("triggered_at").isNotNull()).select(
+        "ticker",
+        F.col("triggered_at").alias("_at"),
+        F.struct("triggered_at", "id").alias("_job"),
+        F.when(F.col("status") == "completed", F.col("completed_at")).alias("_completed"),
+    )
+    later = Window.partitionBy("ticker").orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = raised.unionByName(started, allowMissingColumns=True).withColumns(
+        {"_first": F.min("_job").over(later), "_done": F.min("_completed").over(later)}
+    )
+    return timeline.where(F.col("features").isNotNull()).select(
+        "ticker",
+        "detected_at",
+        "features",
+        F.col("_first.id").alias("first_job_id"),
+        hours_between(F.col("_first.triggered_at"), F.col("detected_at")).alias("hours_to_start"),
+        hours_between(F.col("_done"), F.col("detected_at")).alias("hours_to_complete"),
+    )
+
+
 def drift_alert_rows(drift_rows: DataFrame, summary: DataFrame, run_ts: datetime, alpha: float = 0.05) -> DataFrame:
     """One alert per drifted (ticker, feature), carrying the ticker's severity and a stable id."""
     ts = F.lit(run_ts).cast("timestamp")

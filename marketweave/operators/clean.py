@@ -75,24 +75,18 @@ def _typed_daily(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_daily_bars(landed_bars: DataFrame, cluster_by_ticker: bool = False) -> DataFrame:
+def clean_daily_bars(landed_bars: DataFrame) -> DataFrame:
     """Typed daily bars, one per (ticker, date), newest landing winning.
 
     Rows whose date does not parse (header lines, 'NaT', markup) are dropped
     first; a bar is dropped when any of open, high, low, close, volume is missing
     or adj_close text is present but not numeric. No price checks.
-
-    With cluster_by_ticker the landed rows are shuffled once by ticker; the
-    de-duplication and every later per-ticker window then reuse that
-    partitioning, so a feature build shuffles the bars once instead of twice.
     """
     keyed = landed_bars.select(
         daily_ticker(F.col("source_file")).alias("ticker"),
         bar_date(F.col("bar_time")).alias("date"),
         *LANDED_DAILY_COLS,
     ).where(F.col("date").isNotNull())
-    if cluster_by_ticker:
-        keyed = keyed.repartition("ticker")
     newest = _newest_per_key(keyed, ["ticker", "date"], list(LANDED_DAILY_COLS))
     return _typed_daily(newest)
 
@@ -100,7 +94,10 @@ def clean_daily_bars(landed_bars: DataFrame, cluster_by_ticker: bool = False) ->
 def landing_rejects(landed_bars: DataFrame) -> DataFrame:
     """Every landed daily row the cleaning drops, with the first reason that applies:
     'bad_date', 'superseded' (a newer landing of the same bar wins, or an exact
-    repeat of the kept row) or 'bad_value'."""
+    repeat of the kept row) or 'bad_value'.
+
+    Undated rows need no rank and stay out of the ranking's shuffle, however many
+    junk lines a ticker has."""
     keyed = landed_bars.select(
         daily_ticker(F.col("source_file")).alias("ticker"),
         bar_date(F.col("bar_time")).alias("date"),
@@ -110,21 +107,15 @@ def landing_rejects(landed_bars: DataFrame) -> DataFrame:
         F.col(c).desc() for c in LANDED_DAILY_COLS if c not in ("load_id", "landed_at")
     ]
     w = Window.partitionBy("ticker", "date").orderBy(*order)
-    ranked = keyed.withColumn("_rank", F.when(F.col("date").isNotNull(), F.row_number().over(w)))
+    ranked = keyed.where(F.col("date").isNotNull()).withColumn("_rank", F.row_number().over(w))
     good = F.lit(True)
     for c in BAR_VALUE_COLS:
         good = good & parse_number(F.col(c)).isNotNull()
     good = good & (F.col("adj_close").isNull() | is_number_text(F.col("adj_close")))
-    reason = (
-        F.when(F.col("date").isNull(), F.lit("bad_date"))
-        .when(F.col("_rank") > 1, F.lit("superseded"))
-        .when(~good, F.lit("bad_value"))
-    )
-    return (
-        ranked.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "load_id", "bar_time", "reason")
-    )
+    reason = F.when(F.col("_rank") > 1, F.lit("superseded")).when(~good, F.lit("bad_value"))
+    columns = ("source_file", "load_id", "bar_time", "reason")
+    undated = keyed.where(F.col("date").isNull()).withColumn("reason", F.lit("bad_date"))
+    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns).unionByName(undated.select(*columns))
 
 
 def clean_intraday_bars(landed_intraday: DataFrame) -> DataFrame:

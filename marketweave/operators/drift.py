@@ -139,7 +139,7 @@ def ks_test(long: DataFrame) -> DataFrame:
 
 
 def psi(long: DataFrame, min_edges: int = 3, floor_share: float = 0.0001) -> DataFrame:
-    """Population stability index per (ticker, feature) on baseline decile bins.
+    """Population stability index per (ticker, feature) with values on both sides, on baseline decile bins.
 
     Bins are [lo, hi) with the last one closed; current values outside the
     baseline range count only in the denominator; zero shares become 0.0001.
@@ -175,7 +175,7 @@ def psi(long: DataFrame, min_edges: int = 3, floor_share: float = 0.0001) -> Dat
     per_pair = wide.groupBy("ticker", "feature").agg(
         F.sum((F.col("_cur") - F.col("_b")) * F.log(F.col("_cur") / F.col("_b"))).alias("psi")
     )
-    pairs = edges.select("ticker", "feature")
+    pairs = edges.select("ticker", "feature").join(side_totals.where(F.col("side") == CURRENT), ["ticker", "feature"], "left_semi")
     return pairs.join(per_pair, ["ticker", "feature"], "left").select(
         "ticker", "feature", F.coalesce(F.col("psi"), F.lit(0.0)).alias("psi")
     )
@@ -344,8 +344,8 @@ def zscore_windows(serving: DataFrame, baseline_rows: int = 30, current_rows: in
     (the baseline_rows before them); tickers with fewer rows in total are dropped."""
     total = baseline_rows + current_rows
     w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    ranked = serving.withColumn("_rn", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
-    ranked = ranked.where((F.col("_n") >= total) & (F.col("_rn") <= total))
+    newest = serving.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= total)
+    ranked = newest.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker"))).where(F.col("_n") == total)
     return ranked.withColumn("side", F.when(F.col("_rn") <= current_rows, F.lit(CURRENT)).otherwise(F.lit(BASELINE))).drop("_rn", "_n")
 
 

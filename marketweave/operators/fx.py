@@ -72,3 +72,32 @@ def fx_convert(bars: DataFrame, fx_rates: DataFrame, broadcast_limit: int = BROA
     return joined.withColumns(conv).select(
         "ticker", "date", "open", "high", "low", "close", "adj_close", "volume", "fx_rate", "converted"
     )
+
+
+def fx_rate_gaps(bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Trading days without a usable rate, and where the dollar bars of those days got theirs.
+
+    cause is 'null_rate' if the day has a rate row without a value, else 'no_row'.
+    Every dollar bar of the day counts once: under earlier_bars, later_bars or
+    unconverted_bars, as `fx_convert` treats it.
+    """
+    dollar = ~is_rupee_listing(F.col("ticker"))
+    days = fx_convert(bars, fx_rates).groupBy("date").agg(
+        F.count_if(dollar).alias("dollar_bars"), F.count_if(dollar & F.col("converted")).alias("_converted")
+    )
+    rates = fx_rates.select(F.col("rate_date").alias("date"), F.col("close").isNotNull().alias("_usable"))
+    # Both sides have a row per calendar day, so one ordered partition stays small.
+    before = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    usable_date = F.when(F.col("_usable"), F.col("date"))
+    calendar = days.join(rates, "date", "full").withColumn("previous_rate_date", F.max(usable_date).over(before))
+    gaps = calendar.where(F.col("dollar_bars").isNotNull() & ~F.coalesce("_usable", F.lit(False)))
+    has_earlier = F.col("previous_rate_date").isNotNull()
+    return gaps.select(
+        "date",
+        F.when(F.col("_usable").isNull(), F.lit("no_row")).otherwise(F.lit("null_rate")).alias("cause"),
+        "previous_rate_date",
+        "dollar_bars",
+        F.when(has_earlier, F.col("_converted")).otherwise(F.lit(0)).cast("long").alias("earlier_bars"),
+        F.when(has_earlier, F.lit(0)).otherwise(F.col("_converted")).cast("long").alias("later_bars"),
+        (F.col("dollar_bars") - F.col("_converted")).alias("unconverted_bars"),
+    )

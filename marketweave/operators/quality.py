@@ -190,6 +190,28 @@ def quality_report(bars: DataFrame, null_cols: Sequence[str] = ("open", "high",
     )
 
 
+def intraday_quality_report(bars: DataFrame, max_gap_hours: int = 120) -> DataFrame:
+    """Per series (ticker, interval): rows, time range, null cells, OHLC and range validity,
+    IQR outlier cells and a 0-100 score. Intervals of one ticker are judged apart."""
+    keys = ["ticker", "interval"]
+    previous = F.lag("date").over(Window.partitionBy(*keys).orderBy("date"))
+    prices = [F.col(c) for c in ("open", "high", "low", "close")]
+    out_of_range = (F.least(*prices) <= 0) | (F.greatest(*prices) > 1_000_000) | (F.col("volume") < 0)
+    gap = F.col("date") - F.col("_previous") > F.make_dt_interval(hours=F.lit(max_gap_hours))
+    base = bars.withColumn("_previous", previous).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("date").alias("first_time"),
+        F.max("date").alias("last_time"),
+        sum(F.count_if(F.col(c).isNull()) for c in OUTLIER_COLS).alias("null_cells"),
+        (F.count_if(ohlc_error_rows(bars)) == 0).alias("ohlc_valid"),
+        (F.count_if(out_of_range | F.coalesce(gap, F.lit(False))) == 0).alias("range_valid"),
+    )
+    outliers = outliers_iqr(bars, keys=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("outlier_cells"))
+    out = base.join(outliers, keys, "left").withColumn("outlier_cells", F.coalesce("outlier_cells", F.lit(0)).cast("long"))
+    score = _score(F.col("rows"), F.col("null_cells"), F.col("ohlc_valid"), F.col("outlier_cells"), F.col("range_valid"))
+    return out.select(*keys, "rows", "first_time", "last_time", "null_cells", "ohlc_valid", "outlier_cells", "range_valid", score.alias("score"))
+
+
 SERVING_NULL_COLS = ("ticker", "open", "high", "low", "close", "adj_close", "volume", "daily_return", "sma_20", "sma_50", "rsi_14", "macd", "volatility")
 
 
@@ -212,7 +234,9 @@ def recent_quality(serving: DataFrame, n: int = 100) -> DataFrame:
 
 
 def column_completeness(latest: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Null count and percent complete (2 places) per column, plus a '__mean__' row."""
+    """Null count and percent complete (2 places) per column, plus a '__mean__' row.
+
+    An empty table has no percentages (NULL)."""
     agg = latest.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     long = agg.select(
         "_rows",
@@ -221,7 +245,7 @@ def column_completeness(latest: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_col = long.select(
         "column",
         F.col("nulls").cast("long").alias("nulls"),
-        F.round(F.lit(100.0) * (F.col("_rows") - F.col("nulls")) / F.col("_rows"), 2).alias("complete_pct"),
+        F.round(F.try_divide(F.lit(100.0) * (F.col("_rows") - F.col("nulls")), F.col("_rows")), 2).alias("complete_pct"),
     )
     mean = per_col.agg(F.round(F.avg("complete_pct"), 2).alias("complete_pct")).select(
         F.lit("__mean__").alias("column"), F.lit(None).cast("long").alias("nulls"), "complete_pct"
@@ -284,9 +308,13 @@ def health_score(serving: DataFrame, config: DataFrame, as_of: datetime, store_e
 
 
 def output_gate(features: DataFrame, as_of: date | str, min_rows: int = 1000) -> DataFrame:
-    """One-row pass/fail gate: enough rows, required columns, no future dates, OHLC clean."""
+    """One-row pass/fail gate: enough rows, required columns, no future dates, OHLC clean.
+
+    A missing column fails the gate; the other checks then go by the columns there are."""
     required = ("ticker", "date", "open", "high", "low", "close", "volume")
-    columns_ok = all(c in features.columns for c in required)
+    missing = [c for c in required if c not in features.columns]
+    columns_ok = not missing
+    features = features.withColumns({c: F.lit(None).cast("date" if c == "date" else "double") for c in missing}) if missing else features
     agg = features.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("date") > F.lit(as_of).cast("date")).alias("future_dates"),

@@ -94,7 +94,8 @@ def equal_width_histogram(df: DataFrame, bins_by_feature: dict[str, int], group_
     k_map = F.create_map(*[x for f, k in bins_by_feature.items() for x in (F.lit(f), F.lit(k))])
     bounds = long.groupBy(*g, "feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     bounds = bounds.withColumn("k", k_map[F.col("feature")]).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("k"))
-    binned = long.join(bounds, [*g, "feature"])
+    # Without groups there is one row of bounds per requested feature.
+    binned = long.join(bounds if g else F.broadcast(bounds), [*g, "feature"])
     idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")), F.col("k") - 1)
     )

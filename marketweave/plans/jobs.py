@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketweave.operators.alerts import (
+    acknowledge_alerts,
     append_alerts,
     approval_lookup,
     drift_alert_rows,
@@ -40,7 +41,7 @@ from marketweave.operators.screens import lookback_window
 from marketweave.operators.serving import constraint_failures, to_serving_types, upsert_serving
 from marketweave.operators.summaries import feature_profile
 from marketweave.sources.sinks import append_new_keys, replace_table
-from marketweave.sources.tables import DEFAULT_AS_OF
+from marketweave.sources.tables import ALERTS, DEFAULT_AS_OF, materialize
 
 BASELINE_CUTOFF = date(2024, 6, 30)
 # Rows per load request when the serving table is exported in batches.
@@ -53,7 +54,7 @@ FEATURE_COLUMNS = (
 
 def daily_feature_plan(landed_bars: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Landed daily text and FX rates -> the feature table (lazy)."""
-    bars = fx_convert(clean_daily_bars(landed_bars, cluster_by_ticker=True), fx_rates)
+    bars = fx_convert(clean_daily_bars(landed_bars), fx_rates)
     return daily_features(bars).select(*FEATURE_COLUMNS)
 
 
@@ -68,17 +69,21 @@ def run_daily_job(
     fx_rates: DataFrame,
     out_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
+    run_id: str | None = None,
 ) -> DailyRun:
     """Build the feature table, replace `{out_dir}/features` and append one run-log row
     per landed ticker to `{out_dir}/run_log` (ok, rows). A ticker without valid bars is
-    logged as failed; it does not stop the run."""
+    logged as failed; it does not stop the run.
+
+    A retry of a run keeps its run_id and adds no log rows; another run needs another one.
+    By default the id follows from out_dir and the instant as_of."""
     spark = landed_bars.sparkSession
     started = time.monotonic()
     feats = replace_table(daily_feature_plan(landed_bars, fx_rates), os.path.join(out_dir, "features"), sort_cols=("ticker", "date"))
     elapsed = time.monotonic() - started
     from marketweave.functions.parsing import daily_ticker
 
-    run_id = f"run-{as_of:%Y%m%d}-{zlib.crc32(out_dir.encode()) % 16**6:06x}"
+    run_id = run_id or f"run-{as_of:%Y%m%d}-{zlib.crc32(f'{out_dir} {as_of.isoformat()}'.encode()) % 16**6:06x}"
     tickers = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()
     counts = feats.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
     log = tickers.join(counts, "ticker", "left").select(
@@ -115,11 +120,13 @@ def sync_serving(
     run_ts: datetime,
     out_dir: str | None,
     dry_run: bool = False,
+    baseline: DataFrame | None = None,
 ) -> SyncResult:
     """Cast, check and upsert feature rows into the serving table.
 
     Rejected rows are kept apart with their rule names. With dry_run the
-    counts are computed but nothing is written.
+    counts are computed but nothing is written. A load that wrote rows is
+    followed by a drift check of the serving table against `baseline`.
     """
     checked = constraint_failures(to_serving_types(features))
     accepted = checked.where(F.col("accepted"))
@@ -134,6 +141,8 @@ def sync_serving(
         return SyncResult(merged, rejected, summary)
     serving = replace_table(merged, os.path.join(out_dir, "serving"), sort_cols=("ticker", "date"))
     replace_table(rejected, os.path.join(out_dir, "serving_rejects"))
+    if serving.where(F.col("updated_at") == F.lit(run_ts).cast("timestamp")).take(1):
+        drift_after_load(serving, baseline, run_ts, os.path.join(out_dir, ALERTS), os.path.join(out_dir, "drift_run"))
     return SyncResult(serving, features.sparkSession.read.parquet(os.path.join(out_dir, "serving_rejects")), summary)
 
 
@@ -152,6 +161,8 @@ class DriftRun:
     alerts: DataFrame
     drift: DataFrame | None
     summary: DataFrame | None
+    # One row: tickers_checked, tickers_drifted, alerts.
+    totals: DataFrame | None = None
 
 
 def serving_as_features(serving: DataFrame) -> DataFrame:
@@ -194,10 +205,35 @@ def run_drift_monitor(
         return DriftRun("no_common_tickers", empty, None, None)
     base = baseline.join(tickers, "ticker", "left_semi")
     cur = recent.join(tickers, "ticker", "left_semi")
-    drift = feature_drift(sides_from(base, cur, features), alpha=alpha, psi_threshold=psi_threshold)
+    drift = materialize(feature_drift(sides_from(base, cur, features), alpha=alpha, psi_threshold=psi_threshold))
     summary = ticker_drift_summary(drift)
     alerts = drift_alert_rows(drift, summary, run_ts, alpha)
-    return DriftRun("ok", alerts, drift, summary)
+    totals = tickers.join(summary.select("ticker", "drifted_count"), "ticker", "left").agg(
+        F.count(F.lit(1)).alias("tickers_checked"),
+        F.count("drifted_count").alias("tickers_drifted"),
+        F.coalesce(F.sum("drifted_count"), F.lit(0)).alias("alerts"),
+    )
+    return DriftRun("ok", alerts, drift, summary, totals)
+
+
+def drift_after_load(serving: DataFrame, baseline: DataFrame | None, run_ts: datetime, alerts_path: str, run_path: str) -> None:
+    """Check a serving table that was just loaded: append the alerts and store one run record.
+
+    A failing check is recorded with its error; the load stands.
+    """
+    error, appended, checked, drifted = None, 0, None, None
+    try:
+        run = run_drift_monitor(baseline, serving_as_features(serving), run_ts)
+        status = run.status
+        if run.totals is not None:
+            checked, drifted, _ = run.totals.first()
+            appended = append_alert_log(alerts_path, run.alerts)
+    except Exception as exc:
+        status, error = "failed", f"{type(exc).__name__}: {exc}"
+    serving.sparkSession.createDataFrame(
+        [(run_ts, status, error, checked, drifted, appended)],
+        "run_ts timestamp, status string, error string, tickers_checked bigint, tickers_drifted bigint, alerts_appended bigint",
+    ).write.mode("overwrite").parquet(run_path)
 
 
 def append_alert_log(log_path: str, alerts: DataFrame) -> int:
@@ -205,23 +241,38 @@ def append_alert_log(log_path: str, alerts: DataFrame) -> int:
     return append_new_keys(log_path, alerts, ["id"])
 
 
+def acknowledge_alert_table(alerts: DataFrame, ticker: str, by: str, as_of: datetime, path: str) -> tuple[DataFrame, int]:
+    """Acknowledge a ticker's open alerts and store the whole alert table at path.
+
+    Returns the table with its `changed` flags, and how many alerts changed. The new
+    rows are computed before the write, so path may be where `alerts` came from.
+    """
+    flagged = materialize(acknowledge_alerts(alerts, ticker, by, as_of))
+    replace_table(flagged.drop("changed"), path)
+    return flagged, flagged.where("changed").count()
+
+
 def retrain_trigger(
     summary: DataFrame,
     config: DataFrame,
     jobs: DataFrame,
     as_of: datetime,
     enable_auto_retrain: bool = False,
-    jobs_path: str | None = None,
+    out_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decisions for every drifted ticker, requests and new pending job rows for triggered ones.
 
-    Returns (decisions, requests, new job rows); with jobs_path the job rows are appended there.
+    Returns (decisions, requests, new job rows). With out_dir they are also appended to
+    retraining_decisions, retraining_requests and retraining_jobs there; a repeated run adds nothing.
     """
     approvals = approval_lookup(summary.select("ticker"), config)
     cooldown = retrain_cooldown(summary.select("ticker"), jobs, as_of)
     decisions = retrain_decisions(summary, approvals, cooldown, enable_auto_retrain)
     requests = retrain_requests(decisions, summary, None, as_of)
     new_jobs = new_job_rows(decisions, as_of)
-    if jobs_path is not None:
-        append_new_keys(jobs_path, new_jobs, ["id"])
+    if out_dir is not None:
+        decided = decisions.withColumn("decided_at", F.lit(as_of).cast("timestamp"))
+        append_new_keys(os.path.join(out_dir, "retraining_decisions"), decided, ["ticker", "decided_at"])
+        append_new_keys(os.path.join(out_dir, "retraining_requests"), requests, ["ticker", "requested_at"])
+        append_new_keys(os.path.join(out_dir, "retraining_jobs"), new_jobs, ["id"])
     return decisions, requests, new_jobs

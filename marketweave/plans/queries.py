@@ -28,6 +28,7 @@ from marketweave.operators import serving as sv
 from marketweave.operators import summaries as sm
 from marketweave.operators import fx as fxop
 from marketweave.plans import jobs
+from marketweave.sources.sinks import replace_table
 from marketweave.sources import tables as tb
 
 AS_OF = tb.DEFAULT_AS_OF
@@ -51,9 +52,14 @@ def _converted(spark: SparkSession, root: str) -> DataFrame:
     return fxop.fx_convert(_bars(spark, root), _t(spark, root, tb.FX_RATES))
 
 
+def _feature_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as a plan, for queries that read it once."""
+    return jobs.daily_feature_plan(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES))
+
+
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table, computed once per query and read back from the checkpoint folder."""
-    return tb.materialize(jobs.daily_feature_plan(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES)))
+    """The feature table stored as Parquet, for queries that read it several times."""
+    return replace_table(_feature_plan(spark, root), _run_dir(spark, "features"), sort_cols=("ticker", "date"))
 
 
 def _landed_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
@@ -72,7 +78,7 @@ def _features_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
 
 
 def _serving_rows(spark: SparkSession, root: str) -> DataFrame:
-    return sv.to_serving_types(_features(spark, root))
+    return sv.to_serving_types(_feature_plan(spark, root))
 
 
 def _first_daily_ticker(spark: SparkSession, root: str) -> str:
@@ -172,7 +178,7 @@ def smooth_close(spark: SparkSession, root: str) -> DataFrame:
 # ---- serving reads -----------------------------------------------------------
 
 def training_data(spark: SparkSession, root: str) -> DataFrame:
-    out = sc.training_data(_features(spark, root), RANGE_START, AS_OF_DATE)
+    out = sc.training_data(_feature_plan(spark, root), RANGE_START, AS_OF_DATE)
     return out.select("ticker", "date", "close", "daily_return", "sma_20", "sma_50", "rsi_14", "macd", "volatility")
 
 
@@ -197,7 +203,7 @@ def changed_since(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_per_ticker(spark: SparkSession, root: str) -> DataFrame:
-    return sc.latest_per_ticker(_features(spark, root))
+    return sc.latest_per_ticker(_feature_plan(spark, root))
 
 
 def recent_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -210,19 +216,19 @@ def top_performers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rsi_search(spark: SparkSession, root: str) -> DataFrame:
-    return sc.rsi_search(_features(spark, root), 0.0, 30.0)
+    return sc.rsi_search(_feature_plan(spark, root), 0.0, 30.0)
 
 
 def paginate(spark: SparkSession, root: str) -> DataFrame:
-    return sc.paginate(_features(spark, root), 0, 100, "date").select("ticker", "date", "close")
+    return sc.paginate(_feature_plan(spark, root), 0, 100, "date").select("ticker", "date", "close")
 
 
 def signal_labels(spark: SparkSession, root: str) -> DataFrame:
-    return sc.signal_labels(_features(spark, root))
+    return sc.signal_labels(_feature_plan(spark, root))
 
 
 def ml_feature_view(spark: SparkSession, root: str) -> DataFrame:
-    return sc.ml_feature_view(_features(spark, root), None, RANGE_START, None)
+    return sc.ml_feature_view(_feature_plan(spark, root), None, RANGE_START, None)
 
 
 def lookback_window(spark: SparkSession, root: str) -> DataFrame:
@@ -232,23 +238,23 @@ def lookback_window(spark: SparkSession, root: str) -> DataFrame:
 # ---- aggregates ----------------------------------------------------------------
 
 def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sm.daily_market_summary(_features(spark, root))
+    return sm.daily_market_summary(_feature_plan(spark, root))
 
 
 def ticker_stats(spark: SparkSession, root: str) -> DataFrame:
-    return sm.ticker_stats(_features(spark, root), RANGE_START, AS_OF_DATE)
+    return sm.ticker_stats(_feature_plan(spark, root), RANGE_START, AS_OF_DATE)
 
 
 def sharpe_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return sm.sharpe_ratio(sm.ticker_stats(_features(spark, root), RANGE_START, AS_OF_DATE))
+    return sm.sharpe_ratio(sm.ticker_stats(_feature_plan(spark, root), RANGE_START, AS_OF_DATE))
 
 
 def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sm.snapshot_summary(_features(spark, root))
+    return sm.snapshot_summary(_feature_plan(spark, root))
 
 
 def baseline_profile(spark: SparkSession, root: str) -> DataFrame:
-    base, profile = jobs.snapshot_baseline(_features(spark, root), None, CUTOFF)
+    base, profile = jobs.snapshot_baseline(_feature_plan(spark, root), None, CUTOFF)
     return profile
 
 
@@ -257,13 +263,13 @@ def feature_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_census(spark: SparkSession, root: str) -> DataFrame:
-    return sm.table_census(_features(spark, root))
+    return sm.table_census(_feature_plan(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     cfg = _t(spark, root, tb.TICKER_CONFIG)
     requested = cfg.where(F.coalesce(F.col("enabled"), F.lit(True)))
-    return sm.run_summary(requested, _features(spark, root))
+    return sm.run_summary(requested, _feature_plan(spark, root))
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +279,7 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
 def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
     landed = _t(spark, root, tb.LANDED_BARS).select(daily_ticker(F.col("source_file")).alias("ticker"))
     return sm.ticker_coverage(
-        _t(spark, root, tb.TICKER_CONFIG), landed, _bars(spark, root), _features(spark, root), _t(spark, root, tb.TICKS)
+        _t(spark, root, tb.TICKER_CONFIG), landed, _bars(spark, root), _feature_plan(spark, root), _t(spark, root, tb.TICKS)
     )
 
 
@@ -326,11 +332,21 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_quality(spark: SparkSession, root: str) -> DataFrame:
-    return qa.recent_quality(_serving_rows(spark, root), 100)
+    return qa.recent_quality(sv.to_serving_types(_features(spark, root)), 100)
+
+
+def intraday_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every intraday series, each interval of a ticker apart."""
+    return qa.intraday_quality_report(cl.clean_intraday_bars(_t(spark, root, tb.LANDED_INTRADAY)))
+
+
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days without a usable dollar rate, and the rates that their dollar bars got instead."""
+    return fxop.fx_rate_gaps(_bars(spark, root), _t(spark, root, tb.FX_RATES))
 
 
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return qa.column_completeness_of_latest(_features(spark, root), jobs.FEATURE_COLUMNS)
+    return qa.column_completeness_of_latest(_feature_plan(spark, root), jobs.FEATURE_COLUMNS)
 
 
 def landing_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +363,7 @@ def health_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_gate(spark: SparkSession, root: str) -> DataFrame:
-    return qa.output_gate(_features(spark, root), AS_OF_DATE)
+    return qa.output_gate(_feature_plan(spark, root), AS_OF_DATE)
 
 
 # ---- serving table -----------------------------------------------------------------
@@ -357,20 +373,24 @@ def to_serving_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return sv.enforce_constraints(_serving_rows(spark, root))
+    """Failed rules of every serving row; the rejected rows are also written to a table of their own."""
+    checked = tb.materialize(sv.constraint_failures(_serving_rows(spark, root)))
+    replace_table(checked.where(~F.col("accepted")), os.path.join(_run_dir(spark, "constraints"), "serving_rejects"))
+    return checked.select("ticker", "date", "failed", "accepted")
 
 
 def sync_serving_table(spark: SparkSession, root: str) -> DataFrame:
     out = _run_dir(spark, "sync")
     feats = _features(spark, root)
     first = jobs.sync_serving(feats.where(F.col("date") <= F.lit(CUTOFF)), None, FIRST_LOAD_TS, os.path.join(out, "load1"))
-    second = jobs.sync_serving(feats, first.serving, SECOND_LOAD_TS, os.path.join(out, "load2"))
+    baseline = feats.where(F.col("date") <= F.lit(CUTOFF))
+    second = jobs.sync_serving(feats, first.serving, SECOND_LOAD_TS, os.path.join(out, "load2"), baseline=baseline)
     return second.serving
 
 
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of a dry-run load of all feature rows: total, loaded, rejected and 1000-row batches."""
-    return jobs.sync_serving(_features(spark, root), None, SECOND_LOAD_TS, None, dry_run=True).summary
+    return jobs.sync_serving(_feature_plan(spark, root), None, SECOND_LOAD_TS, None, dry_run=True).summary
 
 
 def incremental_load_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +465,7 @@ def zscore_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drift_distributions(spark: SparkSession, root: str) -> DataFrame:
-    win = dr.zscore_windows(_serving_rows(spark, root)).select("ticker", "side", F.col("daily_return").cast("double").alias("daily_return"))
+    win = dr.zscore_windows(sv.to_serving_types(_features(spark, root))).select("ticker", "side", F.col("daily_return").cast("double").alias("daily_return"))
     bounds = win.where(F.col("daily_return").isNotNull()).groupBy("ticker").agg(
         F.min("daily_return").alias("lo"), F.max("daily_return").alias("hi")
     )
@@ -479,10 +499,7 @@ def drift_distributions(spark: SparkSession, root: str) -> DataFrame:
 def _drift_run(spark: SparkSession, root: str) -> jobs.DriftRun:
     feats = _features(spark, root)
     base, _ = jobs.snapshot_baseline(feats, None, CUTOFF)
-    run = jobs.run_drift_monitor(base, feats, AS_OF)
-    run.alerts = tb.materialize(run.alerts)
-    run.summary = tb.materialize(run.summary)
-    return run
+    return jobs.run_drift_monitor(base, feats, AS_OF)
 
 
 def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
@@ -493,6 +510,8 @@ def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
     log_path = os.path.join(out, "model_health_alerts")
     tb.read_table(spark, root, tb.ALERTS).write.mode("overwrite").parquet(log_path)
     jobs.append_alert_log(log_path, run.alerts)
+    if run.totals is not None:
+        replace_table(run.totals, os.path.join(out, "drift_totals"))
     return run.alerts
 
 
@@ -541,10 +560,9 @@ def retrain_job_log(spark: SparkSession, root: str) -> DataFrame:
 def retrain_trigger(spark: SparkSession, root: str) -> DataFrame:
     out = _run_dir(spark, "retrain")
     run = _drift_run(spark, root)
-    jobs_path = os.path.join(out, "retraining_jobs")
-    _t(spark, root, tb.RETRAINING_JOBS).write.mode("overwrite").parquet(jobs_path)
-    decisions, _, new_jobs = jobs.retrain_trigger(
-        run.summary, _t(spark, root, tb.TICKER_CONFIG), _t(spark, root, tb.RETRAINING_JOBS), AS_OF, False, jobs_path
+    _t(spark, root, tb.RETRAINING_JOBS).write.parquet(os.path.join(out, "retraining_jobs"))
+    _, _, new_jobs = jobs.retrain_trigger(
+        run.summary, _t(spark, root, tb.TICKER_CONFIG), _t(spark, root, tb.RETRAINING_JOBS), AS_OF, False, out
     )
     return new_jobs.select("ticker", "triggered_at", "triggered_by", "drift_severity", "status")
 
@@ -557,7 +575,8 @@ def alert_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def acknowledge_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = _first_ticker_of(spark, root, tb.ALERTS)
-    out = al.acknowledge_alerts(_t(spark, root, tb.ALERTS), t, "auto_system", AS_OF)
+    path = os.path.join(_run_dir(spark, "acknowledge"), tb.ALERTS)
+    out, _ = jobs.acknowledge_alert_table(_t(spark, root, tb.ALERTS), t, "auto_system", AS_OF, path)
     return out.select("id", "ticker", "acknowledged", "acknowledged_by", "acknowledged_at", "changed")
 
 
@@ -588,6 +607,18 @@ def retrain_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return al.retrain_outcome_summary(_t(spark, root, tb.RETRAINING_JOBS))
 
 
+def operations_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Failed rules of every policy and job row; the rejected rows are also written to a table of their own."""
+    checked = al.operations_constraints(_t(spark, root, tb.TICKER_CONFIG), _t(spark, root, tb.RETRAINING_JOBS))
+    replace_table(checked.where(~F.col("accepted")), os.path.join(_run_dir(spark, "constraints"), "operations_rejects"))
+    return checked
+
+
+def drift_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from each drift alert until a retraining job started, and until one completed."""
+    return al.drift_response_times(_t(spark, root, tb.ALERTS), _t(spark, root, tb.RETRAINING_JOBS))
+
+
 # ---- streams -------------------------------------------------------------------------------
 # File stream sources list a folder or a glob; each landed table is one file, so the
 # source is the glob that matches exactly that file.
@@ -617,6 +648,7 @@ def stream_sync_drift(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.run_daily_job(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES), os.path.join(out, "daily"), AS_OF)
     base, _ = jobs.snapshot_baseline(run.features, os.path.join(out, "baseline"), CUTOFF)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in run.features.schema.fields)
+    _t(spark, root, tb.ALERTS).write.parquet(os.path.join(out, "stream", "alerts"))
     serving = run_sync_drift(
         spark, os.path.join(out, "daily", "features"), schema, os.path.join(out, "stream"), base, FIRST_LOAD_TS, max_files_per_trigger=4
     )

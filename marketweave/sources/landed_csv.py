@@ -4,9 +4,9 @@ Each ticker lands as its own CSV file, `{ticker}_raw.csv`, whose first column is
 the bar time whatever its header says, with Open/High/Low/Close/Volume and
 sometimes Adj Close in any order and case. Spark's CSV reader binds the columns
 of every file by the first file's header position, which would mix layouts, so
-files are read as text: each file's header line is found, spread to that
-file's lines by a window over the file path, and the values are picked by
-name. Everything stays distributed; no header or file
+files are read as text: each file's header line is found and joined to that
+file's lines by the file path, and the values are picked by name. Quoted fields
+may hold commas and doubled quotes, but no line breaks. Everything stays distributed; no header or file
 list is gathered on the driver.
 
 Repeated header lines, a second header level and blank lines are kept as rows
@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VALUE_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
@@ -40,6 +40,12 @@ def _file_name(path: Column) -> Column:
     return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line; a comma with an odd number of quotes after it is text."""
+    parts = F.when(line.contains('"'), F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)).otherwise(F.split(line, ",", -1))
+    return F.transform(parts, lambda x: F.when(x.rlike('^".*"$'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
 def scan_landed_csv(
     spark: SparkSession,
     path: str,
@@ -58,13 +64,11 @@ def scan_landed_csv(
         (F.col("_metadata.file_modification_time") if landed_at is None else landed_at(F.col("_metadata.file_path"))).alias("landed_at"),
         F.col("value").alias("_line"),
     )
-    fields = F.split(F.col("_line"), ",", -1)
-    lines = lines.withColumn("_fields", fields)
+    lines = lines.withColumn("_fields", _fields(F.col("_line")))
     names = F.transform(F.col("_fields"), normalize_name)
     # A header line names a close column; the first column is the time whatever its name.
-    # Every line of a file takes that file's header, by a window over the file path.
-    header = F.first(F.when(F.array_contains(names, "close"), names), ignorenulls=True).over(Window.partitionBy("_path"))
-    joined = lines.withColumn("_names", header).select(
+    headers = lines.where(F.array_contains(names, "close")).groupBy("_path").agg(F.min(names).alias("_names"))
+    joined = lines.join(headers, "_path", "left").select(
         "_path", "landed_at", "_fields", *[F.array_position("_names", c).alias(f"_p_{c}") for c in VALUE_COLUMNS]
     )
 

@@ -1,11 +1,12 @@
 """Intraday bars as a stream: newest landing wins, touched series are recomputed.
 
-Each micro-batch of landed rows is first stored under its batch id (replaced
-on replay). The series it touches, (ticker, interval), are then cleaned from
-every landed row stored so far and their features recomputed in full, because
-a corrected bar changes every later exponential mean. Only those series'
-partitions of the feature table are overwritten, so a replayed batch writes
-the same files again and untouched series are never rewritten.
+Each micro-batch of landed rows is first stored by series, (ticker, interval),
+and batch id (replaced on replay). The series it touches are then cleaned from
+all their landed rows and their features recomputed in full, because a
+corrected bar changes every later exponential mean; other series are neither
+read nor rewritten. Every touched series also gets one row without a date, so
+its partition is replaced even when a correction leaves it too short for any
+feature row; the view leaves these rows out.
 """
 
 from __future__ import annotations
@@ -34,17 +35,27 @@ def _refresh(spark: SparkSession, out_dir: str):
     feat_path = os.path.join(out_dir, "features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(raw_path, f"batch_id={batch_id}"))
-        landed = spark.read.schema(LANDED_INTRADAY_SCHEMA + ", batch_id bigint").parquet(raw_path).drop("batch_id")
-        touched = batch.select(
-            intraday_ticker(F.col("source_file")).alias("ticker"), intraday_interval(F.col("source_file")).alias("interval")
-        ).distinct()
-        series = landed.withColumn("ticker", intraday_ticker(F.col("source_file"))).withColumn(
-            "interval", intraday_interval(F.col("source_file"))
-        ).join(touched, ["ticker", "interval"], "left_semi").drop("ticker", "interval")
+        keyed = batch.withColumns(
+            {
+                "ticker": intraday_ticker(F.col("source_file")),
+                "interval": intraday_interval(F.col("source_file")),
+                "batch_id": F.lit(batch_id).cast("long"),
+            }
+        )
+        (
+            keyed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ticker", "interval", "batch_id")
+            .parquet(raw_path)
+        )
+        landed = spark.read.schema(LANDED_INTRADAY_SCHEMA + ", ticker string, interval string, batch_id bigint").parquet(raw_path)
+        # The filter on batch_id lets the join prune the partitions of all other series.
+        touched = landed.where(F.col("batch_id") == batch_id).select("ticker", "interval").distinct()
+        series = landed.join(touched, ["ticker", "interval"], "left_semi").drop("ticker", "interval", "batch_id")
         feats = intraday_features(clean_intraday_bars(series))
         (
-            feats.write.mode("overwrite")
+            feats.unionByName(touched, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker", "interval")
             .parquet(feat_path)
@@ -65,7 +76,7 @@ def start_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, ma
 
 
 def intraday_feature_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(out_dir, "features"))
+    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(out_dir, "features")).where(F.col("date").isNotNull())
 
 
 def run_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -45,6 +45,27 @@ def test_intraday_stream_equals_batch_with_late_correction(spark):
     assert again == a
 
 
+def test_a_correction_can_end_a_series(spark):
+    t0, landed = datetime(2024, 11, 4, 9, 15), datetime(2024, 11, 4, 22)
+    rows = [
+        (f"{t}_5m_raw.csv", 1, landed, f"{t0 + timedelta(minutes=5 * k):%Y-%m-%d %H:%M:%S}", *[str(100 + k % 4)] * 4, "10")
+        for t in ("LONG", "SHORT")
+        for k in range(24)
+    ]
+    # A later landing voids most bars of one series, so that it is too short for features.
+    void = [(f, 2, landed + timedelta(days=1), at, "n/a", *rest) for f, _, _, at, _, *rest in rows if f.startswith("SHORT")][:20]
+    folder = tempfile.mkdtemp(prefix="mw-stream-")
+    out_dir = os.path.join(folder, "out")
+    src = _write_batches(spark, [rows], LANDED_INTRADAY_SCHEMA, folder)
+    assert {r.ticker for r in run_intraday_merge(spark, src, out_dir).collect()} == {"LONG", "SHORT"}
+    # The stream is started again with new input.
+    spark.createDataFrame(void, LANDED_INTRADAY_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "part1"))
+    streamed = run_intraday_merge(spark, src, out_dir)
+    batch = intraday_features(clean_intraday_bars(spark.read.schema(LANDED_INTRADAY_SCHEMA).parquet(src)))
+    assert {r.ticker for r in streamed.collect()} == {"LONG"}
+    assert streamed.count() == batch.count()
+
+
 def test_live_ticks_redelivery_late_and_restart(spark):
     t0 = datetime(2024, 12, 17, 4)
     ticks = [(i, "AA", t0 + timedelta(seconds=i), 10.0 + i, t0 + timedelta(seconds=i)) for i in range(1, 6)]
