@@ -34,6 +34,10 @@ def test_psi_known_answers(spark, shift, want):
     assert got == pytest.approx(want, abs=1e-6)
 
 
+def test_psi_needs_values_on_both_sides(spark):
+    assert dr.psi(_long(spark, [float(i) for i in range(50)], [])).count() == 0
+
+
 def test_psi_constant_baseline_is_zero(spark):
     assert dr.psi(_long(spark, [1.0] * 50, range(50))).collect()[0].psi == 0.0
 

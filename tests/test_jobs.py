@@ -34,5 +34,8 @@ def test_daily_job_logs_every_ticker_and_reruns_cleanly(spark):
     assert not log["BAD.NS"].ok and log["BAD.NS"].rows == 0
     again = run_daily_job(landed, fx, out, as_of)
     assert again.run_log.count() == 2
+    # A later run of the same day logs its own rows.
+    later = run_daily_job(landed, fx, out, as_of + timedelta(hours=3))
+    assert later.run_log.count() == 4
     assert os.path.isdir(os.path.join(out, "features"))
-    assert again.features.where(F.col("ticker") == "GOOD.NS").count() == 31
+    assert later.features.where(F.col("ticker") == "GOOD.NS").count() == 31

@@ -29,6 +29,13 @@ def test_scan_binds_columns_by_each_files_header(spark):
     assert landed.where(F.col("source_file") == "^BBB_raw.csv").count() == 5
 
 
+def test_quoted_fields_keep_their_commas(spark):
+    folder = tempfile.mkdtemp(prefix="mw-csv-")
+    _write(folder, "Q.NS_raw.csv", 'Date,"Note, free",Close,Volume\n2024-01-02,"a ""b"", c",11,"1,000"\n')
+    row = scan_landed_csv(spark, folder).where(F.col("bar_time") == "2024-01-02").first()
+    assert (row.close, row.volume) == ("11", "1,000")
+
+
 def test_layer_round_trip_and_partial_rewrite(spark):
     folder = tempfile.mkdtemp(prefix="mw-layer-")
     schema = "date date, close double, ticker string"
