@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketweave.operators.drift import severity
 from marketweave.operators.quality import hours_between
 
 # Policy defaults for NULL values and for seeded rows.

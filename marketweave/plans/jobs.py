@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from marketweave.operators.alerts import (
     acknowledge_alerts,
-    append_alerts,
     approval_lookup,
     drift_alert_rows,
     new_job_rows,

@@ -146,3 +146,9 @@ def test_completeness_percentages(spark):
     rows = spark.createDataFrame([(1.0, None), (2.0, 5.0), (3.0, 1.0)], "a double, b double")
     out = {r.column: (r.nulls, r.complete_pct) for r in qa.column_completeness(rows, ["a", "b"]).collect()}
     assert out == {"a": (0, 100.0), "b": (1, 66.67), "__mean__": (None, pytest.approx(83.34, abs=0.011))}
+
+
+def test_approval_defaults_to_false(spark):
+    tickers = spark.createDataFrame([("A",), ("A",), ("B",), ("C",)], "ticker string")
+    config = spark.createDataFrame([("A", True), ("B", None)], "ticker string, requires_approval boolean")
+    assert sorted(map(tuple, al.approval_lookup(tickers, config).collect())) == [("A", True), ("B", False), ("C", False)]
