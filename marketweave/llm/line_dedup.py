@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.llm.common import stored
+from marketweave.llm.common import let, stored
 from marketweave.llm.hashing import mixed, powers, shared_keys, small_batches, text_partitions
 
 MIN_CHARS = 30
@@ -154,6 +154,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """docs without repeated lines; documents of which nothing but white space is left go."""
     gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+
+    def without_gone(lines):
+        # array_except looks numbers up by hash, so a long text costs its lines, not their product with those gone.
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    kept = let(F.split("text", "\n"), without_gone)
     cut = docs.join(stored(gone, "repeated-lines"), "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-    return cut.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    return cut.where(F.col("_gone").isNull() | F.col("text").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
