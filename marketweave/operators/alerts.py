@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketweave.operators.breaker import breaker_open
 from marketweave.operators.quality import hours_between
 
 # Policy defaults for NULL values and for seeded rows.
@@ -162,25 +163,50 @@ def retrain_job_log(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _pending_jobs(rows: DataFrame, job_id: Column, at: Column, by: str, severity: Column) -> DataFrame:
+    """One pending row of the job log per row."""
+    nothing = F.lit(None).cast("string")
+    return rows.select(
+        job_id.alias("id"),
+        "ticker",
+        at.alias("triggered_at"),
+        F.lit(None).cast("timestamp").alias("completed_at"),
+        F.lit(by).alias("triggered_by"),
+        severity.alias("drift_severity"),
+        *[nothing.alias(c) for c in ("ml_job_id", "ml_api_status", "ml_api_response", "error_message")],
+        F.lit("pending").alias("status"),
+    )
+
+
 def new_job_rows(decisions: DataFrame, as_of: datetime) -> DataFrame:
     """Pending job rows for triggered tickers, with a stable id per (ticker, as_of)."""
     ts = F.lit(as_of).cast("timestamp")
-    trig = decisions.where(F.col("decision") == "trigger")
-    return trig.select(
-        F.xxhash64(F.col("ticker"), ts, F.lit("retraining_job")).alias("id"),
+    job_id = F.xxhash64(F.col("ticker"), ts, F.lit("retraining_job"))
+    return _pending_jobs(decisions.where(F.col("decision") == "trigger"), job_id, ts, "auto_drift", F.col("severity"))
+
+
+def manual_decisions(requests: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each request of a person: 'blocked' while the model service keeps failing, else 'accepted'.
+
+    Cooldown and approval only bind automatic retraining.
+    """
+    held = F.col("open")
+    return requests.join(breaker_open(jobs, requests), "request_id").select(
+        "request_id",
         "ticker",
-        ts.alias("triggered_at"),
-        F.lit(None).cast("timestamp").alias("completed_at"),
-        F.lit("auto_drift").alias("triggered_by"),
-        F.col("severity").alias("drift_severity"),
-        F.lit(None).cast("string").alias("ml_job_id"),
-        F.lit(None).cast("string").alias("ml_api_status"),
-        F.lit(None).cast("string").alias("ml_api_response"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit("pending").alias("status"),
+        F.coalesce("reason", F.lit("manual_api_request")).alias("reason"),
+        "requested_at",
+        F.when(held, "blocked").otherwise("accepted").alias("decision"),
+        F.when(~held, "pending").alias("status"),
     )
 
 
+def manual_job_rows(decisions: DataFrame) -> DataFrame:
+    """Pending job rows for accepted requests, with a stable id per request."""
+    job_id = F.xxhash64(F.col("request_id"), F.lit("manual_retraining"))
+    return _pending_jobs(decisions.where(F.col("decision") == "accepted"), job_id, F.col("requested_at"), "manual", F.lit("MANUAL"))
+
+
 def alert_digest(drift_rows: DataFrame, summary: DataFrame, decisions: DataFrame, top: int = 5) -> DataFrame:
     """One row per drifted ticker: severity, feature count, first five features with
     p-values ('feature (p=0.0123)'), how many more, and the decision as notice."""

@@ -125,3 +125,30 @@ def empty_serving(spark) -> DataFrame:
         for c in SERVING_VALUE_COLUMNS
     ) + ", created_at timestamp, updated_at timestamp"
     return spark.createDataFrame([], schema)
+
+
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Serving rows that were added, removed or changed between two states of the table.
+
+    Rows dated after the newest date of `before` are new, not restated, and are left out.
+    """
+    old = before.select("ticker", "date", F.struct(*SERVING_VALUE_COLUMNS).alias("old"))
+    new = after.select("ticker", "date", F.struct(*SERVING_VALUE_COLUMNS).alias("new"))
+    newest = before.agg(F.max("date").alias("newest"))
+    differing = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(SERVING_VALUE_COLUMNS)]
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changed = F.when(both, F.array_compact(F.array(*differing))).otherwise(F.array().cast("array<string>"))
+    return (
+        old.join(new, ["ticker", "date"], "full")
+        .join(F.broadcast(newest), F.col("date") <= F.col("newest"))
+        .withColumn("changed_columns", changed)
+        .where(~both | (F.size("changed_columns") > 0))
+        .select(
+            "ticker",
+            "date",
+            F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed").alias("change"),
+            "changed_columns",
+            F.col("old.close").alias("close_before"),
+            F.col("new.close").alias("close_after"),
+        )
+    )

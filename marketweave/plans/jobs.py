@@ -21,12 +21,15 @@ from marketweave.operators.alerts import (
     acknowledge_alerts,
     approval_lookup,
     drift_alert_rows,
+    manual_decisions,
+    manual_job_rows,
     new_job_rows,
     retrain_cooldown,
     retrain_decisions,
     retrain_requests,
 )
-from marketweave.operators.clean import clean_daily_bars, clean_intraday_bars
+from marketweave.functions.parsing import bar_date, daily_ticker
+from marketweave.operators.clean import clean_daily_bars, clean_intraday_bars, merge_keep_last
 from marketweave.operators.drift import (
     MONITORED_FEATURES,
     common_tickers,
@@ -39,6 +42,7 @@ from marketweave.operators.indicators import daily_features, intraday_features
 from marketweave.operators.screens import lookback_window
 from marketweave.operators.serving import constraint_failures, to_serving_types, upsert_serving
 from marketweave.operators.summaries import feature_profile
+from marketweave.sources.landed_csv import write_layer
 from marketweave.sources.sinks import append_new_keys, replace_table
 from marketweave.sources.tables import ALERTS, DEFAULT_AS_OF, materialize
 
@@ -80,8 +84,6 @@ def run_daily_job(
     started = time.monotonic()
     feats = replace_table(daily_feature_plan(landed_bars, fx_rates), os.path.join(out_dir, "features"), sort_cols=("ticker", "date"))
     elapsed = time.monotonic() - started
-    from marketweave.functions.parsing import daily_ticker
-
     run_id = run_id or f"run-{as_of:%Y%m%d}-{zlib.crc32(f'{out_dir} {as_of.isoformat()}'.encode()) % 16**6:06x}"
     tickers = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()
     counts = feats.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows"))
@@ -120,12 +122,14 @@ def sync_serving(
     out_dir: str | None,
     dry_run: bool = False,
     baseline: DataFrame | None = None,
+    check_drift: bool = True,
 ) -> SyncResult:
     """Cast, check and upsert feature rows into the serving table.
 
     Rejected rows are kept apart with their rule names. With dry_run the
     counts are computed but nothing is written. A load that wrote rows is
-    followed by a drift check of the serving table against `baseline`.
+    followed by a drift check of the serving table against `baseline`, unless
+    the caller checks for drift itself.
     """
     checked = constraint_failures(to_serving_types(features))
     accepted = checked.where(F.col("accepted"))
@@ -140,7 +144,7 @@ def sync_serving(
         return SyncResult(merged, rejected, summary)
     serving = replace_table(merged, os.path.join(out_dir, "serving"), sort_cols=("ticker", "date"))
     replace_table(rejected, os.path.join(out_dir, "serving_rejects"))
-    if serving.where(F.col("updated_at") == F.lit(run_ts).cast("timestamp")).take(1):
+    if check_drift and serving.where(F.col("updated_at") == F.lit(run_ts).cast("timestamp")).take(1):
         drift_after_load(serving, baseline, run_ts, os.path.join(out_dir, ALERTS), os.path.join(out_dir, "drift_run"))
     return SyncResult(serving, features.sparkSession.read.parquet(os.path.join(out_dir, "serving_rejects")), summary)
 
@@ -275,3 +279,99 @@ def retrain_trigger(
         append_new_keys(os.path.join(out_dir, "retraining_requests"), requests, ["ticker", "requested_at"])
         append_new_keys(os.path.join(out_dir, "retraining_jobs"), new_jobs, ["id"])
     return decisions, requests, new_jobs
+
+
+def run_manual_retrains(requests: DataFrame, jobs: DataFrame, out_dir: str) -> DataFrame:
+    """Decide on people's retraining requests and append a pending job for each accepted one.
+
+    The jobs go to `{out_dir}/retraining_jobs`; a repeated run appends nothing.
+    """
+    decisions = materialize(manual_decisions(requests, jobs))
+    append_new_keys(os.path.join(out_dir, "retraining_jobs"), manual_job_rows(decisions), ["id"])
+    return decisions
+
+
+def write_layers(landed_bars: DataFrame, fx_rates: DataFrame, out_dir: str) -> DataFrame:
+    """Store raw, cleaned and final daily bars by ticker; returns what each layer then holds.
+
+    A ticker's share of a layer replaces what was stored for it, and tickers that
+    didn't land now keep theirs. Every landed ticker also gets one row without a
+    date, so that its old share goes even if none of its bars is left.
+    """
+    landed = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()
+    bars = materialize(fx_convert(clean_daily_bars(landed_bars), fx_rates))
+    layers = {
+        "raw": (merge_keep_last(landed_bars), "bar_time", bar_date(F.col("bar_time"))),
+        "cleaned": (bars, "date", F.col("date")),
+        "final": (daily_features(bars).select(*FEATURE_COLUMNS), "date", F.col("date")),
+    }
+    report = None
+    for layer, (rows, present, day) in layers.items():
+        path = os.path.join(out_dir, layer)
+        write_layer(rows.unionByName(landed, allowMissingColumns=True).hint("rebalance", F.col("ticker")), path, "parquet")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(present).isNotNull())
+        held = stored.groupBy("ticker").agg(F.count("*").alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        part = landed.join(held, "ticker", "left").select(
+            "ticker", F.lit(layer).alias("layer"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "first_date", "last_date"
+        )
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def run_end_of_day(
+    landed_bars: DataFrame,
+    fx_rates: DataFrame,
+    config: DataFrame,
+    jobs: DataFrame,
+    out_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    baseline_cutoff: date = BASELINE_CUTOFF,
+) -> DataFrame:
+    """Build features, load the serving table, check drift and decide on retraining.
+
+    Returns one report row per stage, also kept in `{out_dir}/end_of_day`, with the
+    error of a stage that broke off. Later stages are then skipped and earlier results
+    stay. Drift and retraining are also skipped if no row was loaded. Alerts and
+    decisions are appended to the logs in out_dir; a repeated run adds none twice.
+    """
+    spark = landed_bars.sparkSession
+    made: dict[str, DataFrame | None] = {}
+
+    def build() -> tuple:
+        made["features"] = run_daily_job(landed_bars, fx_rates, out_dir, as_of).features
+        landed = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()
+        counts = made["features"].agg(F.countDistinct("ticker"), F.count("*")).first()
+        return *counts, landed.join(made["features"], "ticker", "left_anti").count()
+
+    def load() -> tuple:
+        result = sync_serving(made["features"], None, as_of, out_dir, check_drift=False)
+        return *result.serving.agg(F.countDistinct("ticker"), F.count("*")).first(), result.rejected.count()
+
+    def drift() -> tuple:
+        baseline, _ = snapshot_baseline(made["features"], os.path.join(out_dir, "baseline"), baseline_cutoff)
+        run = run_drift_monitor(baseline, made["features"], as_of)
+        made["drifted"] = run.summary
+        if run.totals is None:
+            return 0, 0, 0
+        append_alert_log(os.path.join(out_dir, ALERTS), run.alerts)
+        checked, _, alerts = run.totals.first()
+        return checked, alerts, 0
+
+    def retrain() -> tuple:
+        if made["drifted"] is None:
+            return 0, 0, 0
+        decisions, _, _ = retrain_trigger(made["drifted"], config, jobs, as_of, out_dir=out_dir)
+        return *decisions.agg(F.countDistinct("ticker"), F.count("*")).first(), 0
+
+    report, going = [], True
+    for position, stage in enumerate((build, load, drift, retrain), 1):
+        status, counts, error = "skipped", (0, 0, 0), None
+        if going:
+            try:
+                counts, status = stage(), "ok"
+            except Exception as exc:
+                status, error = "failed", f"{type(exc).__name__}: {exc}"
+            going = status == "ok" and (stage is not load or counts[1] > 0)
+        report.append((position, stage.__name__, status, *counts, error))
+    schema = "position int, stage string, status string, tickers bigint, rows bigint, rejected bigint, error string"
+    return replace_table(spark.createDataFrame(report, schema), os.path.join(out_dir, "end_of_day"))

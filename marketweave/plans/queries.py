@@ -12,7 +12,7 @@ read-back result.
 from __future__ import annotations
 
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from marketweave.operators import indicators as ind
 from marketweave.operators import quality as qa
 from marketweave.operators import screens as sc
 from marketweave.operators import serving as sv
+from marketweave.operators import sessions as se
 from marketweave.operators import summaries as sm
 from marketweave.operators import fx as fxop
 from marketweave.plans import jobs
@@ -35,6 +36,8 @@ AS_OF = tb.DEFAULT_AS_OF
 AS_OF_DATE = AS_OF.date()
 CUTOFF = jobs.BASELINE_CUTOFF
 RANGE_START = date(2024, 1, 1)
+# When models in use were trained: later changes to what they had seen are restatements.
+KNOWN_AT = datetime(2024, 7, 1, tzinfo=timezone.utc)
 # Two serving loads: the history up to the baseline cutoff, then everything.
 FIRST_LOAD_TS = AS_OF - timedelta(days=183)
 SECOND_LOAD_TS = AS_OF - timedelta(hours=2)
@@ -169,6 +172,26 @@ def build_intraday_features(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_intraday_job(_t(spark, root, tb.LANDED_INTRADAY), _run_dir(spark, "intraday"))
 
 
+def session_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Intraday bars rolled up to exchange sessions, with the bars that each session lacks."""
+    return se.session_bars(cl.clean_intraday_bars(_t(spark, root, tb.LANDED_INTRADAY)), _t(spark, root, tb.TRADING_SESSIONS))
+
+
+def write_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, cleaned and final bars stored by ticker; what each layer holds."""
+    return jobs.write_layers(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES), _run_dir(spark, "layers"))
+
+
+def end_of_day_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole end-of-day job, reported stage by stage."""
+    out = _run_dir(spark, "end-of-day")
+    _t(spark, root, tb.ALERTS).write.parquet(os.path.join(out, tb.ALERTS))
+    report = jobs.run_end_of_day(
+        _t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES), _t(spark, root, tb.TICKER_CONFIG), _t(spark, root, tb.RETRAINING_JOBS), out, AS_OF
+    )
+    return report.drop("error")
+
+
 def smooth_close(spark: SparkSession, root: str) -> DataFrame:
     ticker = _first_daily_ticker(spark, root)
     bars = cl.clean_daily_bars(_landed_of(spark, root, ticker))
@@ -388,6 +411,13 @@ def sync_serving_table(spark: SparkSession, root: str) -> DataFrame:
     return second.serving
 
 
+def feature_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Serving rows that landings since KNOWN_AT added, removed or changed."""
+    landed, rates = _t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES)
+    known = sv.to_serving_types(jobs.daily_feature_plan(landed.where(F.col("landed_at") < F.lit(KNOWN_AT)), rates))
+    return sv.restatements(replace_table(known, _run_dir(spark, "known"), sort_cols=("ticker", "date")), _serving_rows(spark, root))
+
+
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of a dry-run load of all feature rows: total, loaded, rejected and 1000-row batches."""
     return jobs.sync_serving(_feature_plan(spark, root), None, SECOND_LOAD_TS, None, dry_run=True).summary
@@ -567,6 +597,14 @@ def retrain_trigger(spark: SparkSession, root: str) -> DataFrame:
     return new_jobs.select("ticker", "triggered_at", "triggered_by", "drift_severity", "status")
 
 
+def manual_retrain_run(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions on people's retraining requests; accepted ones get a job in the log."""
+    out = _run_dir(spark, "manual-retrain")
+    past = _t(spark, root, tb.RETRAINING_JOBS)
+    past.write.parquet(os.path.join(out, "retraining_jobs"))
+    return jobs.run_manual_retrains(_t(spark, root, tb.MANUAL_RETRAINS), past, out)
+
+
 def alert_digest(spark: SparkSession, root: str) -> DataFrame:
     drift = _default_drift(spark, root)
     summary = dr.ticker_drift_summary(drift)
@@ -633,6 +671,13 @@ def live_ticks(spark: SparkSession, root: str) -> DataFrame:
     return run_live_ticks(spark, _file_glob(root, tb.TICKS), _run_dir(spark, "live-ticks"))
 
 
+def stream_tick_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks arrive as a stream and become five-minute bars."""
+    from marketweave.streaming.tick_bars import run_tick_bars
+
+    return run_tick_bars(spark, _file_glob(root, tb.TICKS), _run_dir(spark, "tick-bars"))
+
+
 def stream_intraday_merge(spark: SparkSession, root: str) -> DataFrame:
     from marketweave.streaming.intraday_merge import run_intraday_merge
 

@@ -661,7 +661,70 @@ SELECT g.ticker, g.side, g.bin, g.lo + g.bin * g.wd AS bin_lo, g.lo + g.bin * g.
   CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c USING (ticker, side, bin)""")
 
+SESSION_BARS_SQL = "WITH bars AS (" + CLEAN_INTRADAY_BARS_SQL + """),
+keyed AS (
+  SELECT *, CAST(date AS DATE) AS day, to_minutes(CAST(regexp_extract("interval", '[0-9]+') AS INT)) AS step,
+         CASE WHEN ticker LIKE '%.NS' THEN '.NS' WHEN ticker LIKE '%.BO' THEN '.BO' ELSE '' END AS suffix
+  FROM bars
+),
+span AS (SELECT ticker, "interval", suffix, step, min(day) AS lo, max(day) AS hi FROM keyed GROUP BY ALL),
+open_days AS (
+  SELECT ticker, "interval", step, session_date, session_date + CAST(open_time AS TIME) AS opens, session_date + CAST(close_time AS TIME) AS closes
+  FROM span JOIN trading_sessions s ON s.suffix = span.suffix AND session_date BETWEEN lo AND hi
+),
+slots AS (
+  SELECT ticker, "interval", session_date, unnest(generate_series(opens, closes - INTERVAL 1 SECOND, step)) AS date FROM open_days
+),
+counted AS (
+  SELECT s.ticker, s."interval", s.session_date, count(*) AS expected_bars, count(*) FILTER (b.ticker IS NULL) AS missing_bars
+  FROM slots s LEFT JOIN keyed b ON b.ticker = s.ticker AND b."interval" = s."interval" AND b.date = s.date GROUP BY ALL
+),
+held AS (
+  SELECT d.ticker, d."interval", d.session_date, b.*, b.date >= opens AND b.date < closes AS inside
+  FROM open_days d LEFT JOIN keyed b ON b.ticker = d.ticker AND b."interval" = d."interval" AND b.day = d.session_date
+)
+SELECT h.ticker, h."interval", h.session_date, arg_min(open, date) FILTER (inside) AS open, max(high) FILTER (inside) AS high,
+       min(low) FILTER (inside) AS low, arg_max(close, date) FILTER (inside) AS close, sum(volume) FILTER (inside) AS volume,
+       count(*) FILTER (inside) AS bars, any_value(expected_bars) AS expected_bars, any_value(missing_bars) AS missing_bars,
+       count(*) FILTER (NOT inside) AS outside_bars
+FROM held h JOIN counted c ON c.ticker = h.ticker AND c."interval" = h."interval" AND c.session_date = h.session_date
+GROUP BY h.ticker, h."interval", h.session_date
+"""
+
+STREAM_TICK_BARS_SQL = """
+WITH once AS (SELECT DISTINCT tick_id, ticker, ts, price FROM ticks WHERE price IS NOT NULL)
+SELECT ticker, time_bucket(INTERVAL 5 MINUTE, ts) AS bar_start, first(price ORDER BY ts, tick_id) AS open, max(price) AS high,
+       min(price) AS low, last(price ORDER BY ts, tick_id) AS close, count(*) AS ticks
+FROM once GROUP BY ALL
+"""
+
+# The breaker followed call by call: a count of failures and the time of the last one.
+MANUAL_RETRAIN_RUN_SQL = """
+WITH RECURSIVE calls AS (
+  SELECT triggered_at AS at, ml_api_status <> 'success' AS failed, row_number() OVER (ORDER BY triggered_at, id) AS i
+  FROM retraining_jobs WHERE ml_api_status IN ('success', 'timeout', 'failed')
+),
+states AS (
+  SELECT CAST(0 AS BIGINT) AS i, CAST(NULL AS TIMESTAMPTZ) AS at, 0 AS failures, CAST(NULL AS TIMESTAMPTZ) AS last_failure
+  UNION ALL
+  SELECT c.i, c.at,
+         CASE WHEN NOT c.failed THEN 0 WHEN s.failures >= 5 AND c.at >= s.last_failure + INTERVAL 300 SECOND THEN 1 ELSE s.failures + 1 END,
+         CASE WHEN c.failed THEN c.at ELSE s.last_failure END
+  FROM states s JOIN calls c ON c.i = s.i + 1
+),
+judged AS (
+  SELECT m.*, coalesce(arg_max(s.failures >= 5 AND m.requested_at < s.last_failure + INTERVAL 300 SECOND, s.i), false) AS blocked
+  FROM manual_retrains m LEFT JOIN states s ON s.at <= m.requested_at GROUP BY ALL
+)
+SELECT request_id, ticker, coalesce(reason, 'manual_api_request') AS reason, requested_at,
+       CASE WHEN blocked THEN 'blocked' ELSE 'accepted' END AS decision, CASE WHEN NOT blocked THEN 'pending' END AS status
+FROM judged
+"""
+
 BY_QUERY: dict[str, str] = {
+    "session_bars": SESSION_BARS_SQL,
+    "stream_tick_bars": STREAM_TICK_BARS_SQL,
+    "manual_retrain_run": MANUAL_RETRAIN_RUN_SQL,
     "clean_daily_bars": CLEAN_DAILY_BARS_SQL,
     "merge_keep_last": MERGE_KEEP_LAST_SQL,
     "landing_rejects": LANDING_REJECTS_SQL,

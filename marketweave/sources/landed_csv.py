@@ -15,12 +15,16 @@ whose time does not parse; the cleaning step drops them like any bad date.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.operators.drift import MONITORED_FEATURES
+from marketweave.sources.sinks import path_exists
+
 VALUE_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 
 
@@ -122,18 +126,18 @@ def read_layer(spark: SparkSession, path: str, schema: str, layer_format: str =
 
 
 def load_baseline(spark: SparkSession, path: str) -> DataFrame | None:
-    """A drift baseline from Parquet or record-shaped JSON, chosen by extension.
+    """A drift baseline from Parquet or record-shaped JSON, chosen by extension: the same rows from either.
 
     Any other extension, or a path that does not exist, means there is no
     baseline (the drift run then reports 'baseline_missing').
     """
-    from marketweave.sources.sinks import path_exists
-
-    if not path_exists(spark, path):
-        return None
+    types = {"ticker": "string", "date": "date"} | dict.fromkeys(MONITORED_FEATURES, "double")
     ext = os.path.splitext(path.rstrip("/"))[1].lower()
-    if ext == ".parquet":
-        return spark.read.parquet(path)
-    if ext == ".json":
-        return spark.read.json(path)
+    if ext in (".parquet", ".json") and path_exists(spark, path):
+        if ext == ".json":
+            # Declared types: dates are text in JSON, and a feature that is always null isn't written at all.
+            return spark.read.schema(", ".join(f"{c} {t}" for c, t in types.items())).option("dateFormat", "yyyy-MM-dd").json(path)
+        stored = spark.read.parquet(path)
+        return stored.select(*[F.col(c).cast(t).alias(c) for c, t in types.items() if c in stored.columns])
+    logging.getLogger(__name__).warning("no drift baseline at %s", path)
     return None

@@ -22,6 +22,8 @@ TICKER_CONFIG = "ticker_config"
 ALERTS = "model_health_alerts"
 RETRAINING_JOBS = "retraining_jobs"
 RUN_LOG = "run_log"
+MANUAL_RETRAINS = "manual_retrains"
+TRADING_SESSIONS = "trading_sessions"
 
 # Default evaluation instant for time-relative questions (freshness, cooldowns,
 # health windows). Jobs take it as a parameter; nothing reads the wall clock.

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "landed_bars", "landed_intraday", "ticks", "fx_rates", "ticker_config",
-    "model_health_alerts", "retraining_jobs", "run_log",
+    "model_health_alerts", "retraining_jobs", "run_log", "trading_sessions", "manual_retrains",
 )
 
 
