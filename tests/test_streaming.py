@@ -121,6 +121,22 @@ def test_sync_stream_replay_and_drift_failure(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, serving.collect()))
 
 
+def test_sync_stream_raises_alerts_after_a_load(spark):
+    from marketweave.streaming.sync_drift import run_sync_drift
+
+    folder = tempfile.mkdtemp(prefix="mw-sync-")
+    rows, schema = _feature_rows(spark, ["A", "B"], 40, 0)
+    rows.coalesce(1).write.parquet(os.path.join(folder, "src"))
+    # Only A's sma_20 differs from the baseline.
+    baseline = rows.withColumn("sma_20", F.col("sma_20") + F.when(F.col("ticker") == "A", 1000.0).otherwise(0.0))
+    out = os.path.join(folder, "out")
+    for _ in range(2):
+        run_sync_drift(spark, os.path.join(folder, "src"), schema, out, baseline, datetime(2024, 7, 1))
+        run = spark.read.parquet(os.path.join(out, "drift_runs")).collect()
+        assert [(r.status, r.tickers_checked, r.tickers_drifted, r.alerts_appended) for r in run] == [("ok", 2, 1, 1)]
+        assert [(r.ticker, r.feature) for r in spark.read.parquet(os.path.join(out, "alerts")).collect()] == [("A", "sma_20")]
+
+
 def test_live_ticks_counts_distinct_ticks_across_buckets(spark):
     t0 = datetime(2024, 12, 17, 4)
     ticks = [(i, "CC", t0 + timedelta(seconds=i), 1.0 * i, t0) for i in range(1, 8)]
