@@ -288,6 +288,31 @@ def test_licenses_are_found_in_running_text(spark, texts):
     assert got == {(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)}
 
 
+def test_short_notices_count_by_themselves(spark):
+    # These texts are made up for the test.
+    cases = {
+        "(c) Example Press. All rights reserved.": {"reserved"},
+        "Licensed under the MIT License": {"MIT"},
+        "see the BSD license for details": {"BSD"},
+        "under the GNU Lesser General Public License": {"LGPL"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": {"AGPL-3.0"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": {"ISC"},
+        "marked with CC0 1.0 Universal": {"CC0-1.0"},
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": {"CC-BY-SA-3.0"},
+        "GNU General Public License" + " word" * 40 + " GNU General Public License, version 3": {"GPL", "GPL-3.0"},
+        "# SPDX-License-Identifier: (EUPL-1.2 OR GPL-2.0-only WITH Classpath-exception-2.0)\nimport x": {"EUPL-1.2", "GPL-2.0-only"},
+        "/* SPDX-License-Identifier: MIT */ copy": {"MIT"},
+        "the SPDX license identifier is a tag": set(),
+        "all rights are reserved for members; a licensed domain": set(),
+    }
+    rows = [(i, f"{start}{text}") for i, (start, text) in enumerate((s, t) for t in cases for s in ("", "some words before "))]
+    got = {i: set() for i, _ in rows}
+    for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].add(r.license)
+    assert got == {i: want for i, want in enumerate(w for w in cases.values() for _ in range(2))}
+
+
 def test_every_notice_has_markers_in_a_fifth_of_its_shingles():
     for _, notice in license_scan.NOTICES:
         w = [x for x in re.split(r"\W+", notice.lower()) if x]
