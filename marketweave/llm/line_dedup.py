@@ -10,17 +10,21 @@ A line of 350 characters has 350 deletions, so only lines that can have a partne
 emit them. An edit lies in one quarter of a line; the other three quarters are
 then equal. Hashes of the line without each quarter find these lines first.
 
+In a line under `min_chars` characters one edit often makes another word or
+number, so such lines only count as repeated if they are equal.
+
 Order is by doc_id, then line number. A line counts as repeated if any earlier
 line is within one edit, whether or not that line itself stays.
 
 Defined results: null and empty texts have no lines to drop; lines under
-`min_chars` characters, blank ones included, always stay; rows with a null doc_id
-stay whole; rows that share a doc_id are compared like one text and lose the same
+`min_chars` characters without a letter or digit, blank ones included, always
+stay, as they only lay out the text; rows with a null doc_id stay whole; rows that share a doc_id are compared like one text and lose the same
 line numbers.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +37,7 @@ from marketweave.llm.hashing import mixed, powers, shared_keys, small_batches, t
 
 MIN_CHARS = 30
 QUARTERS = 4
+_WORD = re.compile(r"[^\W_]")
 
 
 def _line_hash(line: str) -> int:
@@ -72,7 +77,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 (_line_hash(line), doc_id, i)
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                 for i, line in enumerate(text.split("\n"))
-                if len(line) >= min_chars
+                if len(line) >= min_chars or _WORD.search(line)
             ]
             yield _columns(rows, ("line", "doc_id", "line_no"))
 
@@ -85,7 +90,7 @@ def _columns(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
 
 
 def _partnered(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Hashes of lines that equal another line but for one quarter."""
+    """Hashes of lines of at least min_chars characters that equal another such line but for one quarter."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -105,7 +110,7 @@ def _partnered(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every line with an earlier line within one edit: its place and the earliest such line's."""
+    """Every line with an earlier line within one edit, or equal if short: its place and the earliest such line's."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = stored(_lines(docs, min_chars), "lines")
     firsts = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
