@@ -24,13 +24,18 @@ from pyspark.sql import functions as F
 
 DOMAIN_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-# For URLs that no domain rule fits.
+# For URLs that no domain rule fits. A pattern for hosts stands twice: for URLs without a path and with one.
+# Below a first label, "ad" needs two more labels after it, as ad.jp is a registry of networks.
 PATTERNS = (
     ("allow", "**"),
-    ("block", "ad.**"),
+    ("block", ".ad.**"),
+    ("block", "*.ad.*.*"),
+    ("block", "*.ad.*.*/**"),
     ("block", ".ads.**"),
     ("block", ".tracker.**"),
+    ("block", "*casino*"),
     ("block", "*casino*/**"),
+    ("block", "*adult*"),
     ("block", "*adult*/**"),
     ("block", "**/ads/**"),
     ("block", "**/wp-login.php"),

@@ -248,6 +248,31 @@ def test_urls_follow_the_longest_domain_rule(spark):
     assert got[6][:2] == got[7][:2] == ("", "")
 
 
+def test_every_pattern_blocks_its_urls(spark):
+    blocked = {
+        ".ad.**": "https://ad.example.org",
+        "*.ad.*.*": "https://eu.ad.example.org?x=1",
+        "*.ad.*.*/**": "https://eu.ad.example.org/a",
+        ".ads.**": "https://ads.example.org/",
+        ".tracker.**": "https://tracker.example.org",
+        "*casino*": "https://bestcasino.example?x=1",
+        "*casino*/**": "https://bestcasino.example/a/b",
+        "*adult*": "https://adult.example",
+        "*adult*/**": "https://www.adult.example/",
+        "**/ads/**": "https://example.org/ads/1",
+        "**/wp-login.php": "https://example.org/blog/wp-login.php",
+        "**.exe": "https://example.org/a.exe",
+        "**.zip": "https://example.org/a.zip",
+    }
+    assert list(blocked) == [p for verdict, p in url_filter.PATTERNS if verdict == "block"]
+    allowed = ["https://www.network.ad.jp/a", "https://example.org/casino", "https://road.example.org/", "https://example.org/x.ad.b.c"]
+    pages = spark.createDataFrame(list(enumerate([*blocked.values(), *allowed])), "page_id long, url string")
+    rows = sorted(url_filter.filter_urls(pages, rules=()).collect())
+    assert [r.verdict for r in rows] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+    fits = url_filter.Automaton(tuple(blocked)).matches([f".{r.host}{r.path}".encode() for r in rows[: len(blocked)]])
+    assert fits.diagonal().all()
+
+
 def test_automaton_agrees_with_regular_expressions():
     rnd = random.Random(3)
     globs = tuple("".join(rnd.choice(["a", "b", "/", "?", "*", "**"]) for _ in range(rnd.randint(1, 9))).replace("***", "**") for _ in range(60))
