@@ -1,10 +1,10 @@
-"""N-gram Jaccard join by T-occurrence search, with the lists divided as in DivideSkip.
+"""N-gram Jaccard join by prefix filter: texts meet in their rarest shingles.
 
 A text of n shingles can only reach the required overlap T with a partner that
-also occurs in one of its n - T + 1 shortest inverted lists. Those short lists
-are merged (rows dealt out by shingle and sorted); the long lists, which hold
-the frequent shingles, are never read through, but probed by binary search for
-the candidates that the merge left.
+also holds one of its n - T + 1 rarest shingles. Only these shingles get lists of
+the texts that hold them; the others, which are the frequent ones, get none. Texts
+that share a list are candidates. Set sizes and sketches rule out most of them,
+and intersecting the two whole shingle sets decides the rest.
 
 Texts with equal sets are one class from the start. Candidates are compared with
 one pivot per list first; only lists that still span several components are then
