@@ -30,18 +30,9 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _words(lowered: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), _SEPARATORS), "")
-
-
-def _exact_words(text: Column) -> Column:
-    """Words with only A-Z lower-cased."""
-    return _words(F.translate(text, _UPPER, _UPPER.lower()))
-
-
-def _loose_words(text: Column) -> Column:
-    """Words with every letter lower-cased: as many, cheaper, and equal wherever the exact ones are."""
-    return _words(F.lower(text))
+def _words(text: Column) -> Column:
+    """Words with only A-Z lower-cased; how other letters change may depend on what follows the word."""
+    return F.array_remove(F.split(F.coalesce(F.translate(text, _UPPER, _UPPER.lower()), F.lit("")), _SEPARATORS), "")
 
 
 def _starts(words: str, length: int, step: int = 1) -> Column:
@@ -64,7 +55,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     A document is contaminated if at least a twentieth of its words are hit.
     """
     items = stored(
-        benchmark.select(F.col("item_id").cast("string").alias("item_id"), _exact_words(F.col("text")).alias("words")).where(F.size("words") > 0),
+        benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words(F.col("text")).alias("words")).where(F.size("words") > 0),
         "benchmark-items",
     )
     lengths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(window))).distinct().collect()]
@@ -72,13 +63,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     gram = min(GRAM, shortest)
     stride = shortest - gram + 1
 
-    loose = benchmark.select(_loose_words(F.col("text")).alias("words"))
     grams = stored(
-        loose.select(F.explode(F.transform(_starts("words", gram), lambda i: _gram("words", i, gram))).alias("gram")).distinct(), "benchmark-grams"
+        items.select(F.explode(F.transform(_starts("words", gram), lambda i: _gram("words", i, gram))).alias("gram")).distinct(), "benchmark-grams"
     )
 
     probes = stored(
-        docs.select("doc_id", _loose_words(F.col("text")).alias("words")).select(
+        docs.select("doc_id", _words(F.col("text")).alias("words")).select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.transform(_starts("words", gram, stride), lambda i: _gram("words", i, gram)).alias("grams"),
@@ -89,7 +79,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         probes.select("doc_id", F.explode("grams").alias("gram")).join(_small(grams), "gram", "left_semi").select("doc_id").distinct(),
         "contamination-candidates",
     )
-    texts = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", _exact_words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", _words(F.col("text")).alias("words"))
 
     def windows(df: DataFrame, key: str, length: int) -> DataFrame:
         return df.select(key, "words", F.explode(_starts("words", length)).alias("start")).select(

@@ -134,6 +134,13 @@ def test_contamination_matches_window_search(docs, texts, benchmark):
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(w))
 
 
+def test_greek_capitals_match_before_any_separator(spark):
+    passage = [f"{letter}ΟΣ" for letter in "ΑΒΓΔΕΖΗΘΙΚΛΜΝ"]
+    item = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    text = spark.createDataFrame([(1, ".".join(passage))], "doc_id long, text string")
+    assert [(r.n_hit, r.contaminated) for r in decontamination.contamination(text, item).collect()] == [(13, True)]
+
+
 def test_near_duplicates_are_exact(docs, texts):
     sets = []
     for text in texts:
