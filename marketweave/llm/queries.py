@@ -14,9 +14,11 @@ from marketweave.llm import (
     personal_data,
     quality_rules,
     substring_dedup,
+    token_alignment,
     url_filter,
     web_archive,
 )
+from marketweave.llm.common import stored
 from marketweave.sources.tables import read_table
 
 
@@ -97,3 +99,10 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines within one edit of an earlier line, with the place of the earliest."""
     return line_dedup.repeated_lines(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of every document cover each other, and how usual their links are."""
+    aligned = token_alignment.align_tokens(read_table(spark, root, "documents"))
+    digest = F.coalesce(F.sha2("groups", 256), F.lit(""))
+    return token_alignment.link_support(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
