@@ -26,9 +26,9 @@ def terms(text) -> list:
     return sorted({term(w) for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()) if w})
 
 
-def brute_force(text, in_documents: Counter, most: int) -> list:
+def brute_force(text, in_documents: Counter, least: float, most: float) -> list:
     every = terms(text)
-    band = [t for t in every if 1 < in_documents[t] <= most]
+    band = [t for t in every if max(2, least) <= in_documents[t] <= most]
     parts = {}
     for t in band if len(band) >= fp.MIN_TERMS else every:
         level = math.floor(math.log2((t & (2**57 - 1)) + 1))
@@ -39,7 +39,7 @@ def brute_force(text, in_documents: Counter, most: int) -> list:
         value = hashed(struct.pack("<Q", first))
         for t in others:
             value = hashed(struct.pack("<Q", t), hashed(struct.pack("<Q", value)))
-        slots.append((part << 57) | (value & (2**57 - 1)))
+        slots.append((part << 25) | (value & (2**25 - 1)))
     return slots
 
 
@@ -54,22 +54,24 @@ def test_fingerprints_match_a_plain_version(spark):
     rows.append(rows[-1])
     docs = spark.createDataFrame(rows, "doc_id long, text string, other string, term string").repartition(4)
     in_documents = Counter(t for row in rows for t in terms(row[1]))
-    most = int(0.3 * len(rows))
-    assert any(n > most for n in in_documents.values()) and any(n == 1 for n in in_documents.values())
-    got = fp.fingerprints(docs, ("text", "other"), max_share=0.3)
-    assert got.columns == ["doc_id", "text", "other", "term", "text_fingerprint", "other_fingerprint"]
-    want = [(*row, brute_force(row[1], in_documents, most), brute_force(row[2], in_documents, most)) for row in rows]
-    for g, w in zip(sorted(map(tuple, got.collect()), key=str), sorted(want, key=str), strict=True):
-        assert g == w
+    least, most = 0.03 * len(rows), 0.3 * len(rows)
+    assert any(n > most for n in in_documents.values()) and any(1 < n < least for n in in_documents.values())
+    known = fp.lexicon(docs, min_share=0.03, max_share=0.3)
+    got = docs.select("doc_id", "text", fp.fingerprint(F.col("text"), known), fp.fingerprint(F.col("other"), known)).collect()
+    want = [(*row[:2], brute_force(row[1], in_documents, least, most), brute_force(row[2], in_documents, least, most)) for row in rows]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
 def test_likeness_and_text_form(spark):
-    a, b = [(1 << 57) | 5, (2 << 57) | 6, (63 << 57) | 7], [(1 << 57) | 5, (2 << 57) | 9]
-    one = spark.range(1).select(F.lit(a).cast("array<bigint>").alias("a"), F.lit(b).cast("array<bigint>").alias("b"), F.array().cast("array<bigint>").alias("none"))
+    a, b = [(1 << 25) | 5, (2 << 25) | 6, (63 << 25) | 7], [(1 << 25) | 5, (2 << 25) | 9]
+    one = spark.range(1).select(F.lit(a).cast("array<int>").alias("a"), F.lit(b).cast("array<int>").alias("b"), F.array().cast("array<int>").alias("none"))
     row = one.select(fp.likeness("a", "b"), fp.likeness("a", "a"), fp.likeness("a", "none"), fp.likeness("none", "none"), fp.as_text(F.col("b"))).first()
     assert tuple(row)[:4] == (1 / 3, 1.0, 0.0, 1.0)
-    assert row[4] == "0200000000000005" + "0400000000000009"
+    assert row[4] == "02000005" + "04000009"
 
 
 def test_empty_table(spark):
-    assert fp.fingerprints(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    known = fp.lexicon(docs)
+    assert docs.select(fp.fingerprint(F.col("text"), known)).collect() == []
+    assert spark.range(1).select(F.size(fp.fingerprint(F.lit("no lexicon needed"), known))).first()[0] > 0
