@@ -1,9 +1,9 @@
 """The typed serving table: casts, constraint checks and upserts on (ticker, date).
 
-Plain Parquet has no MERGE, so an upsert is a full outer join of the stored
-table with the accepted new rows on the key, written to a fresh location and
-then swapped in by the caller. Both sides are shuffled once on (ticker, date);
-nothing is collected.
+Plain Parquet has no MERGE, so an upsert is a full outer join of the stored rows
+with the accepted new rows on the key; a load joins and rewrites only the periods
+that new rows fall in (`plans/serving_table.py`). Both sides are shuffled once on
+(ticker, date); nothing is collected.
 """
 
 from __future__ import annotations
@@ -91,40 +91,40 @@ def enforce_constraints(rows: DataFrame) -> DataFrame:
     return constraint_failures(rows).select("ticker", "date", "failed", "accepted")
 
 
-def upsert_serving(stored: DataFrame | None, accepted: DataFrame, run_ts: datetime) -> DataFrame:
-    """The serving table after loading `accepted` rows at run_ts.
+def merge_serving(stored: DataFrame | None, accepted: DataFrame, run_ts: datetime, keep_equal: bool = False) -> DataFrame:
+    """Stored rows after loading `accepted` at run_ts, with `change`: inserted, changed, unchanged or kept.
 
     New keys get created_at = updated_at = run_ts; replaced keys keep their
-    created_at and get updated_at = run_ts; stored keys without a new row stay.
+    created_at and get updated_at = run_ts, but with keep_equal a stored row with
+    the same values stays as it is. Stored keys without a new row are kept.
     """
-    spark = accepted.sparkSession
-    new = accepted.select("ticker", "date", *SERVING_VALUE_COLUMNS)
     ts = F.lit(run_ts).cast("timestamp")
+    new = accepted.select("ticker", "date", F.struct(*SERVING_VALUE_COLUMNS).alias("new"))
     if stored is None:
-        return new.withColumn("created_at", ts).withColumn("updated_at", ts).select(*SERVING_COLUMNS)
-    s = stored.select(*SERVING_COLUMNS).alias("s")
-    n = new.withColumn("_new", F.lit(True)).alias("n")
-    j = s.join(n, [F.col("s.ticker") == F.col("n.ticker"), F.col("s.date") == F.col("n.date")], "full")
-    has_new = F.col("n._new").isNotNull()
-    out = [
-        F.when(has_new, F.col("n.ticker")).otherwise(F.col("s.ticker")).alias("ticker"),
-        F.when(has_new, F.col("n.date")).otherwise(F.col("s.date")).alias("date"),
-    ]
-    out += [F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in SERVING_VALUE_COLUMNS]
-    out += [
-        F.when(has_new, F.coalesce(F.col("s.created_at"), ts)).otherwise(F.col("s.created_at")).alias("created_at"),
-        F.when(has_new, ts).otherwise(F.col("s.updated_at")).alias("updated_at"),
-    ]
-    del spark
-    return j.select(*out)
+        return new.select("ticker", "date", "new.*", ts.alias("created_at"), ts.alias("updated_at"), F.lit("inserted").alias("change"))
+    old = stored.select("ticker", "date", F.struct(*SERVING_VALUE_COLUMNS).alias("old"), "created_at", "updated_at")
+    equal = F.lit(True)
+    for c in SERVING_VALUE_COLUMNS:
+        equal = equal & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").when(equal, "unchanged").otherwise("changed")
+    stays = F.col("change").isin("kept", "unchanged") if keep_equal else F.col("change") == "kept"
+    return (
+        old.join(new, ["ticker", "date"], "full")
+        .withColumn("change", change)
+        .select(
+            "ticker",
+            "date",
+            *[F.coalesce("new", "old")[c].alias(c) for c in SERVING_VALUE_COLUMNS],
+            F.when(F.col("change") == "inserted", ts).otherwise(F.col("created_at")).alias("created_at"),
+            F.when(stays, F.col("updated_at")).otherwise(ts).alias("updated_at"),
+            "change",
+        )
+    )
 
 
-def empty_serving(spark) -> DataFrame:
-    schema = "ticker string, date date, " + ", ".join(
-        f"{c} decimal({DECIMAL_COLUMNS[c][0]},{DECIMAL_COLUMNS[c][1]})" if c in DECIMAL_COLUMNS else f"{c} bigint"
-        for c in SERVING_VALUE_COLUMNS
-    ) + ", created_at timestamp, updated_at timestamp"
-    return spark.createDataFrame([], schema)
+def upsert_serving(stored: DataFrame | None, accepted: DataFrame, run_ts: datetime) -> DataFrame:
+    """The serving table after loading `accepted` rows at run_ts."""
+    return merge_serving(stored, accepted, run_ts).select(*SERVING_COLUMNS)
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import zlib
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketweave.operators.alerts import (
@@ -42,8 +42,10 @@ from marketweave.operators.indicators import daily_features, intraday_features
 from marketweave.operators.screens import lookback_window
 from marketweave.operators.serving import constraint_failures, to_serving_types, upsert_serving
 from marketweave.operators.summaries import feature_profile
+from marketweave.plans.serving_table import load_serving
 from marketweave.sources.landed_csv import write_layer
 from marketweave.sources.sinks import append_new_keys, replace_table
+from marketweave.sources.snapshots import SnapshotTable
 from marketweave.sources.tables import ALERTS, DEFAULT_AS_OF, materialize
 
 BASELINE_CUTOFF = date(2024, 6, 30)
@@ -109,44 +111,34 @@ def run_intraday_job(landed_intraday: DataFrame, out_dir: str) -> DataFrame:
 
 
 @dataclass
-class SyncResult:
+class LoadPreview:
     serving: DataFrame
-    rejected: DataFrame
     summary: DataFrame
 
 
-def sync_serving(
-    features: DataFrame,
-    stored: DataFrame | None,
-    run_ts: datetime,
-    out_dir: str | None,
-    dry_run: bool = False,
-    baseline: DataFrame | None = None,
-    check_drift: bool = True,
-) -> SyncResult:
-    """Cast, check and upsert feature rows into the serving table.
-
-    Rejected rows are kept apart with their rule names. With dry_run the
-    counts are computed but nothing is written. A load that wrote rows is
-    followed by a drift check of the serving table against `baseline`, unless
-    the caller checks for drift itself.
-    """
+def preview_load(features: DataFrame, stored: DataFrame | None, run_ts: datetime) -> LoadPreview:
+    """What a load would leave in the serving table, and its counts; writes nothing."""
     checked = constraint_failures(to_serving_types(features))
-    accepted = checked.where(F.col("accepted"))
-    rejected = checked.where(~F.col("accepted"))
-    merged = upsert_serving(stored, accepted, run_ts)
     summary = checked.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("accepted")).alias("loaded"),
         F.count_if(~F.col("accepted")).alias("rejected"),
-    ).withColumn("batches", F.ceil(F.col("total") / F.lit(SYNC_BATCH_ROWS)).cast("long")).withColumn("dry_run", F.lit(dry_run))
-    if dry_run or out_dir is None:
-        return SyncResult(merged, rejected, summary)
-    serving = replace_table(merged, os.path.join(out_dir, "serving"), sort_cols=("ticker", "date"))
-    replace_table(rejected, os.path.join(out_dir, "serving_rejects"))
-    if check_drift and serving.where(F.col("updated_at") == F.lit(run_ts).cast("timestamp")).take(1):
-        drift_after_load(serving, baseline, run_ts, os.path.join(out_dir, ALERTS), os.path.join(out_dir, "drift_run"))
-    return SyncResult(serving, features.sparkSession.read.parquet(os.path.join(out_dir, "serving_rejects")), summary)
+    )
+    summary = summary.withColumn("batches", F.ceil(F.col("total") / F.lit(SYNC_BATCH_ROWS)).cast("long")).withColumn("dry_run", F.lit(True))
+    return LoadPreview(upsert_serving(stored, checked.where(F.col("accepted")), run_ts), summary)
+
+
+def sync_serving(features: DataFrame, out_dir: str, run_ts: datetime, baseline: DataFrame | None = None, check_drift: bool = True) -> dict:
+    """Load feature rows into the serving table `{out_dir}/serving`; returns the load's stored summary.
+
+    A load that wrote rows is followed by a drift check of the table against
+    `baseline`, unless the caller checks for drift itself.
+    """
+    table = SnapshotTable(features.sparkSession, os.path.join(out_dir, "serving"))
+    report = load_serving(features, table, run_ts)
+    if check_drift and report["periods"]:
+        drift_after_load(table.read(), baseline, run_ts, os.path.join(out_dir, ALERTS), os.path.join(out_dir, "drift_run"))
+    return report
 
 
 def snapshot_baseline(features: DataFrame, path: str | None, cutoff: date | None = None) -> tuple[DataFrame, DataFrame]:
@@ -219,24 +211,26 @@ def run_drift_monitor(
     return DriftRun("ok", alerts, drift, summary, totals)
 
 
-def drift_after_load(serving: DataFrame, baseline: DataFrame | None, run_ts: datetime, alerts_path: str, run_path: str) -> None:
-    """Check a serving table that was just loaded: append the alerts and store one run record.
+def record_drift_run(run: DriftRun, spark: SparkSession, run_ts: datetime, alerts_path: str, run_path: str, error: str | None = None) -> None:
+    """Append a drift run's alerts to the log and store its status and totals as one row."""
+    checked = drifted = None
+    appended = 0
+    if run.totals is not None:
+        checked, drifted, _ = run.totals.first()
+        appended = append_alert_log(alerts_path, run.alerts)
+    spark.createDataFrame(
+        [(run_ts, run.status, error, checked, drifted, appended)],
+        "run_ts timestamp, status string, error string, tickers_checked bigint, tickers_drifted bigint, alerts_appended bigint",
+    ).write.mode("overwrite").parquet(run_path)
 
-    A failing check is recorded with its error; the load stands.
-    """
-    error, appended, checked, drifted = None, 0, None, None
+
+def drift_after_load(serving: DataFrame, baseline: DataFrame | None, run_ts: datetime, alerts_path: str, run_path: str) -> None:
+    """Check a serving table that was just loaded; a failing check is recorded with its error, and the load stands."""
+    spark = serving.sparkSession
     try:
-        run = run_drift_monitor(baseline, serving_as_features(serving), run_ts)
-        status = run.status
-        if run.totals is not None:
-            checked, drifted, _ = run.totals.first()
-            appended = append_alert_log(alerts_path, run.alerts)
+        record_drift_run(run_drift_monitor(baseline, serving_as_features(serving), run_ts), spark, run_ts, alerts_path, run_path)
     except Exception as exc:
-        status, error = "failed", f"{type(exc).__name__}: {exc}"
-    serving.sparkSession.createDataFrame(
-        [(run_ts, status, error, checked, drifted, appended)],
-        "run_ts timestamp, status string, error string, tickers_checked bigint, tickers_drifted bigint, alerts_appended bigint",
-    ).write.mode("overwrite").parquet(run_path)
+        record_drift_run(DriftRun("failed", None, None, None), spark, run_ts, alerts_path, run_path, f"{type(exc).__name__}: {exc}")
 
 
 def append_alert_log(log_path: str, alerts: DataFrame) -> int:
@@ -344,8 +338,9 @@ def run_end_of_day(
         return *counts, landed.join(made["features"], "ticker", "left_anti").count()
 
     def load() -> tuple:
-        result = sync_serving(made["features"], None, as_of, out_dir, check_drift=False)
-        return *result.serving.agg(F.countDistinct("ticker"), F.count("*")).first(), result.rejected.count()
+        report = sync_serving(made["features"], out_dir, as_of, check_drift=False)
+        serving = SnapshotTable(spark, os.path.join(out_dir, "serving")).read()
+        return *serving.agg(F.countDistinct("ticker"), F.count("*")).first(), report["rejected"]
 
     def drift() -> tuple:
         baseline, _ = snapshot_baseline(made["features"], os.path.join(out_dir, "baseline"), baseline_cutoff)

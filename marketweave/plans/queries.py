@@ -29,7 +29,9 @@ from marketweave.operators import sessions as se
 from marketweave.operators import summaries as sm
 from marketweave.operators import fx as fxop
 from marketweave.plans import jobs
+from marketweave.plans.serving_table import archive, holdings, load_serving
 from marketweave.sources.sinks import replace_table
+from marketweave.sources.snapshots import SnapshotTable
 from marketweave.sources import tables as tb
 
 AS_OF = tb.DEFAULT_AS_OF
@@ -108,8 +110,8 @@ def _default_drift(spark: SparkSession, root: str) -> DataFrame:
 def _two_load_serving(spark: SparkSession, root: str) -> DataFrame:
     """Serving table after loading the history to the cutoff, then all feature rows."""
     feats = _features(spark, root)
-    first = jobs.sync_serving(feats.where(F.col("date") <= F.lit(CUTOFF)), None, FIRST_LOAD_TS, None).serving
-    return jobs.sync_serving(feats, first, SECOND_LOAD_TS, None).serving
+    first = jobs.preview_load(feats.where(F.col("date") <= F.lit(CUTOFF)), None, FIRST_LOAD_TS).serving
+    return jobs.preview_load(feats, first, SECOND_LOAD_TS).serving
 
 
 # ---- cleaning and features -------------------------------------------------
@@ -402,13 +404,40 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("ticker", "date", "failed", "accepted")
 
 
-def sync_serving_table(spark: SparkSession, root: str) -> DataFrame:
+def _synced(spark: SparkSession, root: str) -> SnapshotTable:
+    """The stored serving table after two loads; the second one is followed by a drift check."""
     out = _run_dir(spark, "sync")
     feats = _features(spark, root)
-    first = jobs.sync_serving(feats.where(F.col("date") <= F.lit(CUTOFF)), None, FIRST_LOAD_TS, os.path.join(out, "load1"))
-    baseline = feats.where(F.col("date") <= F.lit(CUTOFF))
-    second = jobs.sync_serving(feats, first.serving, SECOND_LOAD_TS, os.path.join(out, "load2"), baseline=baseline)
-    return second.serving
+    known = feats.where(F.col("date") <= F.lit(CUTOFF))
+    jobs.sync_serving(known, out, FIRST_LOAD_TS, check_drift=False)
+    jobs.sync_serving(feats, out, SECOND_LOAD_TS, baseline=known)
+    return SnapshotTable(spark, os.path.join(out, "serving"))
+
+
+def sync_serving_table(spark: SparkSession, root: str) -> DataFrame:
+    return _synced(spark, root).read()
+
+
+def feature_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table brought up to date month by month as data landed; one summary row per load."""
+    landed, rates = _t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES)
+    table = SnapshotTable(spark, os.path.join(_run_dir(spark, "history"), "serving"))
+    month = F.date_trunc("month", "landed_at")
+    later = landed.where(F.col("landed_at") >= F.lit(KNOWN_AT)).select(month.alias("m")).distinct().select(F.unix_seconds(F.add_months("m", 1).cast("timestamp")))
+    ends = [KNOWN_AT, *(datetime.fromtimestamp(r[0], timezone.utc) for r in later.collect())]
+    for number, end in enumerate(sorted(ends), 1):
+        so_far = jobs.daily_feature_plan(landed.where(F.col("landed_at") < F.lit(end)), rates)
+        load_serving(so_far, table, end, keep_equal=True, load=number, landed_before=end.isoformat())
+    counts = ("inserted", "changed", "unchanged", "rejected", "kept", "stored")
+    return table.reports("load int, landed_before timestamp, " + ", ".join(f"{c} bigint" for c in counts))
+
+
+def archive_features(spark: SparkSession, root: str) -> DataFrame:
+    """Serving rows from before RANGE_START moved into yearly archives; what both stores then hold."""
+    serving = _synced(spark, root)
+    archived = SnapshotTable(spark, os.path.join(serving.path, "..", "archive"), period="year")
+    archive(serving, archived, RANGE_START)
+    return holdings({"serving": serving, "archive": archived})
 
 
 def feature_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +449,7 @@ def feature_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of a dry-run load of all feature rows: total, loaded, rejected and 1000-row batches."""
-    return jobs.sync_serving(_feature_plan(spark, root), None, SECOND_LOAD_TS, None, dry_run=True).summary
+    return jobs.preview_load(_feature_plan(spark, root), None, SECOND_LOAD_TS).summary
 
 
 def incremental_load_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -539,9 +568,7 @@ def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.run_drift_monitor(base, feats, AS_OF)
     log_path = os.path.join(out, "model_health_alerts")
     tb.read_table(spark, root, tb.ALERTS).write.mode("overwrite").parquet(log_path)
-    jobs.append_alert_log(log_path, run.alerts)
-    if run.totals is not None:
-        replace_table(run.totals, os.path.join(out, "drift_totals"))
+    jobs.record_drift_run(run, spark, AS_OF, log_path, os.path.join(out, "drift_run"))
     return run.alerts
 
 

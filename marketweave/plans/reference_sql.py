@@ -608,6 +608,10 @@ CHANGED_SINCE_SQL = _serv(_TWO_LOADS + f"\nSELECT ticker, date, close, updated_a
     "serving_rows\n)\n,", "serving_rows\n),", 1
 )
 SYNC_SERVING_TABLE_SQL = _serv(_TWO_LOADS + "\nSELECT * FROM served")
+ARCHIVE_FEATURES_SQL = _serv(_TWO_LOADS + f"""
+SELECT CASE WHEN date < {RANGE_START} THEN 'archive' ELSE 'serving' END AS store, CAST(year(date) AS INTEGER) AS year, count(*) AS rows,
+  count(DISTINCT ticker) AS tickers, min(date) AS first_date, max(date) AS last_date, CAST(sum(close) AS DECIMAL(22,2)) AS close_total
+FROM served GROUP BY ALL""")
 ROW_FRESHNESS_SQL = _serv(_TWO_LOADS + f"""
 SELECT max(updated_at) AS newest, min(updated_at) AS oldest,
   (epoch_us({AS_OF}) - epoch_us(max(updated_at))) / 3600000000.0 AS age_hours,
@@ -790,6 +794,7 @@ BY_QUERY: dict[str, str] = {
     "enforce_constraints": ENFORCE_CONSTRAINTS_SQL,
     "changed_since": CHANGED_SINCE_SQL,
     "sync_serving_table": SYNC_SERVING_TABLE_SQL,
+    "archive_features": ARCHIVE_FEATURES_SQL,
     "row_freshness": ROW_FRESHNESS_SQL,
     "health_score": HEALTH_SCORE_SQL,
     "sync_summary": SYNC_SUMMARY_SQL,

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "marketweave", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for a step's intermediates; it goes when the step is over, whatever its outcome."""
+    path = new_run_dir(spark, label)
+    try:
+        yield path
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute df once into the shared checkpoint folder and return the stored copy.
 

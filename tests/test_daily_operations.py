@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketweave.operators.breaker import breaker_open
 from marketweave.operators.serving import SERVING_VALUE_COLUMNS, restatements
+from marketweave.sources.snapshots import SnapshotTable
 from marketweave.plans import jobs
 from marketweave.streaming.tick_bars import run_tick_bars
 
@@ -133,7 +134,7 @@ def test_end_of_day_stops_after_an_empty_load_or_a_failure(spark, monkeypatch):
     failed = _end_of_day(spark, _landed(spark, "A.NS", 80), out)
     assert [failed[s].status for s in ("build", "load", "drift", "retrain")] == ["ok", "ok", "failed", "skipped"]
     assert "no drift today" in failed["drift"].error and failed["drift"].rows == 0
-    assert spark.read.parquet(os.path.join(out, "serving")).count() == 31
+    assert SnapshotTable(spark, os.path.join(out, "serving")).read().count() == 31
 
 
 def test_restatements_name_what_changed(spark):

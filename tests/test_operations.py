@@ -9,6 +9,7 @@ import pytest
 from marketweave.operators import alerts as al
 from marketweave.operators import fx as fxop
 from marketweave.operators import quality as qa
+from marketweave.sources.snapshots import SnapshotTable
 from marketweave.plans import jobs
 
 AS_OF = datetime(2024, 9, 1, 12)
@@ -97,8 +98,9 @@ def test_retraining_keeps_every_decision_and_repeats_cleanly(spark):
 def test_a_load_is_followed_by_a_drift_check(spark):
     out = tempfile.mkdtemp(prefix="mw-load-")
     base, shifted = _features(spark, 60, 100.0), _features(spark, 60, 500.0, date(2024, 6, 1))
-    loaded = jobs.sync_serving(shifted, None, AS_OF, out, baseline=base)
-    assert loaded.serving.count() == 120
+    report = jobs.sync_serving(shifted, out, AS_OF, baseline=base)
+    assert SnapshotTable(spark, os.path.join(out, "serving")).read().count() == 120
+    assert (report["total"], report["inserted"], report["rejected"]) == (120, 120, 0)
     run = spark.read.parquet(os.path.join(out, "drift_run")).first()
     assert (run.status, run.error, run.tickers_checked, run.tickers_drifted) == ("ok", None, 2, 2)
     drifted = {(r.ticker, r.feature) for r in spark.read.parquet(os.path.join(out, "model_health_alerts")).collect()}
