@@ -88,17 +88,17 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, pr
     )
 
 
+def _iqr_fences(long: DataFrame, k: float, keys: Sequence[str]) -> DataFrame:
+    """(keys, column, lo, hi): the fence k interquartile ranges around each column's middle half."""
+    q = exact_quantiles(long, [*keys, "column"], "value", {"q1": 0.25, "q3": 0.75})
+    reach = F.lit(k) * (F.col("q3") - F.col("q1"))
+    return q.select(*keys, "column", (F.col("q1") - reach).alias("lo"), (F.col("q3") + reach).alias("hi"))
+
+
 def outliers_iqr(bars: DataFrame, k: float = 3.0, cols: Sequence[str] = OUTLIER_COLS, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """(ticker, date, column) values strictly outside [q1 - k*IQR, q3 + k*IQR] of their ticker."""
     long = _long_values(bars, cols, [*keys, "date"])
-    q = exact_quantiles(long, [*keys, "column"], "value", {"q1": 0.25, "q3": 0.75})
-    fence = q.select(
-        *keys,
-        "column",
-        (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
-        (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"),
-    )
-    out = long.join(fence, [*keys, "column"]).where((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")))
+    out = long.join(_iqr_fences(long, k, keys), [*keys, "column"]).where((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")))
     return out.select(*keys, "date", "column", "value", "lo", "hi")
 
 
@@ -171,45 +171,45 @@ def _score(rows: Column, null_cells: Column, ohlc_valid: Column, outlier_cells:
     return F.greatest(s, F.lit(0.0))
 
 
-def quality_report(bars: DataFrame, null_cols: Sequence[str] = ("open", "high", "low", "close", "adj_close", "volume"), check_gaps: bool = True) -> DataFrame:
-    """Per ticker: rows, date range, null cells, OHLC and range validity, IQR outlier cells and a 0-100 score."""
-    base = bars.groupBy("ticker").agg(
+def _series_quality(bars: DataFrame, keys: Sequence[str], null_cols: Sequence[str], too_long: Column | None, span: tuple[str, str]) -> DataFrame:
+    """The quality report of each series: its fences first, then everything else in one aggregate.
+
+    too_long says of a bar, with the time of the one before as `_previous`, that the gap is too long.
+    """
+    fences = _iqr_fences(_long_values(bars, OUTLIER_COLS, keys), 3.0, keys).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("column") == c, F.col(side))).alias(f"_{side}_{c}") for c in OUTLIER_COLS for side in ("lo", "hi")]
+    )
+    prices = [F.col(c) for c in ("open", "high", "low", "close")]
+    out_of_range = (F.least(*prices) <= 0) | (F.greatest(*prices) > 1_000_000) | (F.col("volume") < 0)
+    rows = bars
+    if too_long is not None:
+        rows = bars.withColumn("_previous", F.lag("date").over(Window.partitionBy(*keys).orderBy("date")))
+        out_of_range = F.coalesce(out_of_range, F.lit(False)) | F.coalesce(too_long, F.lit(False))
+    # A series without any value has no fence, but still a report.
+    report = rows.join(fences, list(keys), "left").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        F.min("date").alias(span[0]),
+        F.max("date").alias(span[1]),
         sum(F.count_if(F.col(c).isNull()) for c in null_cols).alias("null_cells"),
+        (F.count_if(ohlc_error_rows(bars)) == 0).alias("ohlc_valid"),
+        sum(F.count_if((F.col(c) < F.col(f"_lo_{c}")) | (F.col(c) > F.col(f"_hi_{c}"))) for c in OUTLIER_COLS).alias("outlier_cells"),
+        (F.count_if(out_of_range) == 0).alias("range_valid"),
     )
-    ohlc = ohlc_violations(bars).select("ticker", F.col("valid").alias("ohlc_valid"))
-    outl = outliers_iqr(bars).groupBy("ticker").agg(F.count(F.lit(1)).alias("outlier_cells"))
-    rng = range_warnings(bars, check_gaps).select("ticker", F.col("valid").alias("range_valid"))
-    out = base.join(ohlc, "ticker", "left").join(outl, "ticker", "left").join(rng, "ticker", "left")
-    out = out.withColumn("outlier_cells", F.coalesce("outlier_cells", F.lit(0)).cast("long"))
     score = _score(F.col("rows"), F.col("null_cells"), F.col("ohlc_valid"), F.col("outlier_cells"), F.col("range_valid"))
-    return out.withColumn("score", score).select(
-        "ticker", "rows", "first_date", "last_date", "null_cells", "ohlc_valid", "outlier_cells", "range_valid", "score"
-    )
+    return report.withColumn("score", score)
+
+
+def quality_report(bars: DataFrame, null_cols: Sequence[str] = ("open", "high", "low", "close", "adj_close", "volume"), check_gaps: bool = True) -> DataFrame:
+    """Per ticker: rows, date range, null cells, OHLC and range validity, IQR outlier cells and a 0-100 score."""
+    gap = F.datediff("date", "_previous") > 5 if check_gaps else None
+    return _series_quality(bars, ["ticker"], null_cols, gap, ("first_date", "last_date"))
 
 
 def intraday_quality_report(bars: DataFrame, max_gap_hours: int = 120) -> DataFrame:
     """Per series (ticker, interval): rows, time range, null cells, OHLC and range validity,
     IQR outlier cells and a 0-100 score. Intervals of one ticker are judged apart."""
-    keys = ["ticker", "interval"]
-    previous = F.lag("date").over(Window.partitionBy(*keys).orderBy("date"))
-    prices = [F.col(c) for c in ("open", "high", "low", "close")]
-    out_of_range = (F.least(*prices) <= 0) | (F.greatest(*prices) > 1_000_000) | (F.col("volume") < 0)
     gap = F.col("date") - F.col("_previous") > F.make_dt_interval(hours=F.lit(max_gap_hours))
-    base = bars.withColumn("_previous", previous).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("date").alias("first_time"),
-        F.max("date").alias("last_time"),
-        sum(F.count_if(F.col(c).isNull()) for c in OUTLIER_COLS).alias("null_cells"),
-        (F.count_if(ohlc_error_rows(bars)) == 0).alias("ohlc_valid"),
-        (F.count_if(out_of_range | F.coalesce(gap, F.lit(False))) == 0).alias("range_valid"),
-    )
-    outliers = outliers_iqr(bars, keys=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("outlier_cells"))
-    out = base.join(outliers, keys, "left").withColumn("outlier_cells", F.coalesce("outlier_cells", F.lit(0)).cast("long"))
-    score = _score(F.col("rows"), F.col("null_cells"), F.col("ohlc_valid"), F.col("outlier_cells"), F.col("range_valid"))
-    return out.select(*keys, "rows", "first_time", "last_time", "null_cells", "ohlc_valid", "outlier_cells", "range_valid", score.alias("score"))
+    return _series_quality(bars, ["ticker", "interval"], OUTLIER_COLS, gap, ("first_time", "last_time"))
 
 
 SERVING_NULL_COLS = ("ticker", "open", "high", "low", "close", "adj_close", "volume", "daily_return", "sma_20", "sma_50", "rsi_14", "macd", "volatility")

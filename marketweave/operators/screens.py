@@ -82,18 +82,15 @@ def recent_bars(features: DataFrame, ticker: str, n: int = 30) -> DataFrame:
 
 def top_performers(features: DataFrame, on: date | str | None = None, n: int = 10) -> DataFrame:
     """Top n by daily_return on one date (default: the table's greatest date), ties by ticker."""
-    if on is None:
-        day = features.agg(F.max("date").alias("_day"))
-        rows = features.join(F.broadcast(day), F.col("date") == F.col("_day")).drop("_day")
-    else:
-        rows = features.where(F.col("date") == F.lit(on).cast("date"))
-    rows = rows.where(F.col("daily_return").isNotNull())
-    ranked = rows.orderBy(F.col("daily_return").desc(), F.col("ticker").asc()).limit(n)
-    w = Window.orderBy(F.col("daily_return").desc(), F.col("ticker").asc())
+    rows = features if on is None else features.where(F.col("date") == F.lit(on).cast("date"))
+    # The greatest date's rows come first, so one pass finds them and that date.
+    best = rows.orderBy(F.col("date").desc(), F.col("daily_return").desc_nulls_last(), F.col("ticker").asc()).limit(n)
+    w = Window.orderBy(F.col("date").desc(), F.col("daily_return").desc_nulls_last(), F.col("ticker").asc())
     # The window runs over at most n rows after the limit.
-    return ranked.select(
-        F.row_number().over(w).cast("int").alias("rank"), "ticker", "date", "close", "daily_return", "rsi_14"
-    ).orderBy("rank")
+    ranked = best.select(
+        F.row_number().over(w).cast("int").alias("rank"), "ticker", "date", "close", "daily_return", "rsi_14", F.first("date").over(w).alias("_day")
+    )
+    return ranked.where((F.col("date") == F.col("_day")) & F.col("daily_return").isNotNull()).drop("_day").orderBy("rank")
 
 
 def rsi_search(features: DataFrame, min_rsi: float = 0.0, max_rsi: float = 100.0, on: date | str | None = None) -> DataFrame:

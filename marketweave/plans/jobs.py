@@ -63,6 +63,11 @@ def daily_feature_plan(landed_bars: DataFrame, fx_rates: DataFrame) -> DataFrame
     return daily_features(bars).select(*FEATURE_COLUMNS)
 
 
+def feature_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The stored feature table in a folder of tables; the daily job keeps it there."""
+    return SnapshotTable(spark, os.path.join(folder, "features"))
+
+
 @dataclass
 class DailyRun:
     features: DataFrame
@@ -76,7 +81,7 @@ def run_daily_job(
     as_of: datetime = DEFAULT_AS_OF,
     run_id: str | None = None,
 ) -> DailyRun:
-    """Build the feature table, replace `{out_dir}/features` and append one run-log row
+    """Build the feature table, store it as `{out_dir}/features` by month and append one run-log row
     per landed ticker to `{out_dir}/run_log` (ok, rows). A ticker without valid bars is
     logged as failed; it does not stop the run.
 
@@ -84,7 +89,9 @@ def run_daily_job(
     By default the id follows from out_dir and the instant as_of."""
     spark = landed_bars.sparkSession
     started = time.monotonic()
-    feats = replace_table(daily_feature_plan(landed_bars, fx_rates), os.path.join(out_dir, "features"), sort_cols=("ticker", "date"))
+    table = feature_table(spark, out_dir)
+    table.replace_all(daily_feature_plan(landed_bars, fx_rates))
+    feats = table.read()
     elapsed = time.monotonic() - started
     run_id = run_id or f"run-{as_of:%Y%m%d}-{zlib.crc32(f'{out_dir} {as_of.isoformat()}'.encode()) % 16**6:06x}"
     tickers = landed_bars.select(daily_ticker(F.col("source_file")).alias("ticker")).distinct()

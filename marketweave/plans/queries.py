@@ -1,7 +1,10 @@
 """Ready-made queries over a folder of landed tables.
 
 Each function takes a SparkSession and the folder holding the tables
-(`{root}/{name}.parquet`) and returns a DataFrame. They fix the parameters a
+(`{root}/{name}.parquet`) and returns a DataFrame. If the daily job keeps its
+feature table there too (`{root}/features`), questions about features read it,
+and of a date range only the months it touches; else they work the features out
+from the landed text. The functions fix the parameters a
 daily run uses: the evaluation instant DEFAULT_AS_OF, the drift baseline
 cutoff 2024-06-30, and for single-ticker questions the first ticker by name.
 Jobs that write (feature build, sync, baseline, drift run, retrain trigger)
@@ -57,13 +60,20 @@ def _converted(spark: SparkSession, root: str) -> DataFrame:
     return fxop.fx_convert(_bars(spark, root), _t(spark, root, tb.FX_RATES))
 
 
-def _feature_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table as a plan, for queries that read it once."""
+def _feature_plan(spark: SparkSession, root: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The feature table: as stored by the daily job if the folder has it, else as a plan over the landed text.
+
+    A date range is read from the stored months that it touches."""
+    table = jobs.feature_table(spark, root)
+    if table.exists():
+        return table.read(start, end)
     return jobs.daily_feature_plan(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES))
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table stored as Parquet, for queries that read it several times."""
+    """The feature table in stored form, for queries that read it several times."""
+    if jobs.feature_table(spark, root).exists():
+        return _feature_plan(spark, root)
     return replace_table(_feature_plan(spark, root), _run_dir(spark, "features"), sort_cols=("ticker", "date"))
 
 
@@ -79,6 +89,8 @@ def _landed_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
 def _features_of(spark: SparkSession, root: str, ticker: str) -> DataFrame:
     """One ticker's features. Every indicator is computed per ticker, so restricting the
     input first gives the same rows as filtering the full table afterwards."""
+    if jobs.feature_table(spark, root).exists():
+        return _feature_plan(spark, root).where(F.col("ticker") == ticker)
     return jobs.daily_feature_plan(_landed_of(spark, root, ticker), _t(spark, root, tb.FX_RATES))
 
 
@@ -203,7 +215,7 @@ def smooth_close(spark: SparkSession, root: str) -> DataFrame:
 # ---- serving reads -----------------------------------------------------------
 
 def training_data(spark: SparkSession, root: str) -> DataFrame:
-    out = sc.training_data(_feature_plan(spark, root), RANGE_START, AS_OF_DATE)
+    out = sc.training_data(_feature_plan(spark, root, RANGE_START, AS_OF_DATE), RANGE_START, AS_OF_DATE)
     return out.select("ticker", "date", "close", "daily_return", "sma_20", "sma_50", "rsi_14", "macd", "volatility")
 
 
@@ -237,7 +249,8 @@ def recent_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_performers(spark: SparkSession, root: str) -> DataFrame:
-    return sc.top_performers(_features(spark, root), None, 10)
+    day = jobs.feature_table(spark, root).last_date()
+    return sc.top_performers(_feature_plan(spark, root, day, day), None, 10)
 
 
 def rsi_search(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +266,7 @@ def signal_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ml_feature_view(spark: SparkSession, root: str) -> DataFrame:
-    return sc.ml_feature_view(_feature_plan(spark, root), None, RANGE_START, None)
+    return sc.ml_feature_view(_feature_plan(spark, root, RANGE_START), None, RANGE_START, None)
 
 
 def lookback_window(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +280,11 @@ def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_stats(spark: SparkSession, root: str) -> DataFrame:
-    return sm.ticker_stats(_feature_plan(spark, root), RANGE_START, AS_OF_DATE)
+    return sm.ticker_stats(_feature_plan(spark, root, RANGE_START, AS_OF_DATE), RANGE_START, AS_OF_DATE)
 
 
 def sharpe_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return sm.sharpe_ratio(sm.ticker_stats(_feature_plan(spark, root), RANGE_START, AS_OF_DATE))
+    return sm.sharpe_ratio(sm.ticker_stats(_feature_plan(spark, root, RANGE_START, AS_OF_DATE), RANGE_START, AS_OF_DATE))
 
 
 def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -720,8 +733,9 @@ def stream_sync_drift(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.run_daily_job(_t(spark, root, tb.LANDED_BARS), _t(spark, root, tb.FX_RATES), os.path.join(out, "daily"), AS_OF)
     base, _ = jobs.snapshot_baseline(run.features, os.path.join(out, "baseline"), CUTOFF)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in run.features.schema.fields)
+    replace_table(run.features, os.path.join(out, "arrivals"), sort_cols=("ticker", "date"))
     _t(spark, root, tb.ALERTS).write.parquet(os.path.join(out, "stream", "alerts"))
     serving = run_sync_drift(
-        spark, os.path.join(out, "daily", "features"), schema, os.path.join(out, "stream"), base, FIRST_LOAD_TS, max_files_per_trigger=4
+        spark, os.path.join(out, "arrivals"), schema, os.path.join(out, "stream"), base, FIRST_LOAD_TS, max_files_per_trigger=4
     )
     return serving.select("ticker", "date", "close", "created_at", "updated_at")

@@ -130,6 +130,11 @@ class SnapshotTable:
         self._publish(snapshot)
         return snapshot
 
+    def replace_all(self, rows: DataFrame, report: dict | None = None) -> dict:
+        """Make `rows` the whole content of the table and return the new snapshot."""
+        before = self.snapshot()
+        return self.replace_periods(rows, [], report, (before or {"number": 0}) | {"parts": {}})
+
     def _publish(self, snapshot: dict) -> None:
         folder, fs = self._files()
         jvm = self.spark.sparkContext._jvm
