@@ -19,17 +19,24 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
-
-SHUFFLE_ROWS = 1_000_000
+# Text bytes whose arrays are worked on together, and powers that a worker keeps.
+BATCH_BYTES = 1 << 20
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """The first n powers; a worker keeps those that a usual batch needs, and makes longer rows anew."""
     base = _INVERSE if inverse else _BASE
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
+
+    def made(size: int) -> np.ndarray:
+        steps = np.full(size, base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        return np.cumprod(steps, dtype=np.uint64)
+
+    if n > BATCH_BYTES + 1:
+        return made(n)
+    if base not in _powers:
+        _powers[base] = made(BATCH_BYTES + 1)
     return _powers[base][:n]
 
 
@@ -47,7 +54,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed(shifted + (ends - starts).astype(np.uint64))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of limited text, so that arrays over them stay small."""
     for batch in batches:
         if not batch.num_rows:
