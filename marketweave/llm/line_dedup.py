@@ -10,16 +10,13 @@ A line of 350 characters has 350 deletions, so only lines that can have a partne
 emit them. An edit lies in one quarter of a line; the other three quarters are
 then equal. Hashes of the line without each quarter find these lines first.
 
-In a line under `min_chars` characters one edit often makes another word or
-number, so such lines only count as repeated if they are equal.
-
 Order is by doc_id, then line number. A line counts as repeated if any earlier
 line is within one edit, whether or not that line itself stays.
 
-Defined results: null and empty texts have no lines to drop; lines under
-`min_chars` characters without a letter or digit, blank ones included, always
-stay, as they only lay out the text; rows with a null doc_id stay whole; rows that share a doc_id are compared like one text and lose the same
-line numbers.
+Defined results: null and empty texts have no lines to drop; lines without a
+letter or digit, blank ones included, only lay out the text and stay, unless they
+have `layout_chars` characters or more; rows with a null doc_id stay whole; rows
+that share a doc_id are compared like one text and lose the same line numbers.
 """
 
 from __future__ import annotations
@@ -35,11 +32,15 @@ from pyspark.sql import functions as F
 from marketweave.llm.common import let, stored
 from marketweave.llm.hashing import mixed, powers, shared_keys, small_batches, text_partitions
 
-MIN_CHARS = 30
+LAYOUT_CHARS = 30
 QUARTERS = 4
 _WORD = re.compile(r"[^\W_]")
 
 
+def _takes_part(line: str, layout_chars: int) -> bool:
+    return len(line) >= layout_chars or _WORD.search(line) is not None
+
+
 def _line_hash(line: str) -> int:
     import xxhash
 
@@ -68,7 +69,7 @@ def _deletions(line: str) -> tuple[np.ndarray, np.ndarray]:
     return mixed(without + np.uint64(n - 1)), mixed(sums[-1:] + np.uint64(n))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame, layout_chars: int) -> DataFrame:
     """(line, doc_id, line_no) for each line that takes part; line is its hash."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 (_line_hash(line), doc_id, i)
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                 for i, line in enumerate(text.split("\n"))
-                if len(line) >= min_chars or _WORD.search(line)
+                if _takes_part(line, layout_chars)
             ]
             yield _columns(rows, ("line", "doc_id", "line_no"))
 
@@ -89,8 +90,8 @@ def _columns(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(names))
 
 
-def _partnered(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Hashes of lines of at least min_chars characters that equal another such line but for one quarter."""
+def _partnered(docs: DataFrame, layout_chars: int) -> DataFrame:
+    """Hashes of the lines that equal another one but for one quarter."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -98,7 +99,7 @@ def _partnered(docs: DataFrame, min_chars: int) -> DataFrame:
             keys, lines = [], []
             for text in batch["text"].to_pylist():
                 for line in text.split("\n"):
-                    if len(line) >= min_chars and (own := _line_hash(line)) not in seen:
+                    if _takes_part(line, layout_chars) and (own := _line_hash(line)) not in seen:
                         seen.add(own)
                         found = _quarter_keys(line)
                         keys += found
@@ -109,12 +110,12 @@ def _partnered(docs: DataFrame, min_chars: int) -> DataFrame:
     return shared_keys(keys, text_partitions(docs)).select(F.col("value").alias("line")).distinct()
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Every line with an earlier line within one edit, or equal if short: its place and the earliest such line's."""
+def repeated_lines(docs: DataFrame, layout_chars: int = LAYOUT_CHARS) -> DataFrame:
+    """Every line with an earlier line within one edit: its place and the earliest such line's."""
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = stored(_lines(docs, min_chars), "lines")
+    lines = stored(_lines(docs, layout_chars), "lines")
     firsts = stored(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
-    partnered = firsts.join(stored(_partnered(docs, min_chars), "partnered-lines"), "line")
+    partnered = firsts.join(stored(_partnered(docs, layout_chars), "partnered-lines"), "line")
     wanted = stored(partnered.select("first.doc_id", "first.line_no", "line").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted")), "wanted-lines")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +157,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, layout_chars: int = LAYOUT_CHARS) -> DataFrame:
     """docs without repeated lines; documents of which nothing but white space is left go."""
-    gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone"))
+    gone = repeated_lines(docs, layout_chars).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone"))
 
     def without_gone(lines):
         # array_except looks numbers up by hash, so a long text costs its lines, not their product with those gone.

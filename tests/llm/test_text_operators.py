@@ -171,7 +171,7 @@ def within_one_edit(a, b):
 
 def test_lines_within_one_edit_of_an_earlier_line_go(docs, texts):
     lines = [((i, k), x) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if len(x) < 9000 and (len(x) >= 30 or re.search(r"[^\W_]", x))]
-    same = lambda a, b: a == b or min(len(a), len(b)) >= 30 and abs(len(a) - len(b)) < 2 and within_one_edit(a, b)
+    same = lambda a, b: a == b or abs(len(a) - len(b)) < 2 and within_one_edit(a, b)
     want = {}
     for n, (place, line) in enumerate(lines):
         earlier = next((p for p, x in lines[:n] if same(x, line)), None)
@@ -181,10 +181,10 @@ def test_lines_within_one_edit_of_an_earlier_line_go(docs, texts):
     assert got == want and want
 
 
-def test_short_lines_go_if_equal(spark):
-    texts = ["Read more\n}\n\nPage 1", "Page 2\nRead more\n}\n\nread more", "Read more"]
+def test_short_lines_take_part_and_layout_stays(spark):
+    texts = ["Read more\n}\n\nPage 1\na", "Page 12\nread more\n}\n\nReed mare", "Read more\nb"]
     kept = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r.doc_id: r.text for r in kept.collect()} == {0: texts[0], 1: "Page 2\n}\n\nread more"}
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: texts[0], 1: "}\n\nReed mare"}
 
 
 def test_packed_pieces_rebuild_every_document(docs, texts):
