@@ -31,6 +31,8 @@ TRADING_SESSIONS = "trading_sessions"
 # health windows). Jobs take it as a parameter; nothing reads the wall clock.
 DEFAULT_AS_OF = datetime(2025, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 
+_run_dirs: set[str] = set()
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -63,7 +65,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
-    return os.path.join(shared_dir(spark), "marketweave", f"{label}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(shared_dir(spark), "marketweave", f"{label}-{uuid.uuid4().hex[:12]}")
+    _run_dirs.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that new_run_dir gave to this process; any other is refused."""
+    _run_dirs.remove(path)
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 @contextmanager
@@ -73,8 +84,7 @@ def scratch_dir(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        remove_run_dir(spark, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
