@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from marketweave.sources import tables
 
 # Words are runs of anything but the six ASCII white-space characters.
 SPACES = r"[\x20\x09-\x0D]+"
+# Folders that this thread has stored copies in.
+_made = threading.local()
 
 
 def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
@@ -22,9 +25,21 @@ def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     spark = df.sparkSession
     path = tables.new_run_dir(spark, label)
     df.write.option("compression", compression).parquet(path)
+    _made.paths = [*getattr(_made, "paths", []), path]
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """stored(make()), after which the copies that make() stored on its way are removed."""
+    before = list(getattr(_made, "paths", []))
+    result = stored(make(), label)
+    *passing, own = _made.paths[len(before) :]
+    for path in passing:
+        tables.remove_run_dir(result.sparkSession, path)
+    _made.paths = [*before, own]
+    return result
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with value computed once, however often body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.llm.common import stored
+from marketweave.llm.common import stored, stored_alone
 from marketweave.llm.components import connected_components
 from marketweave.llm.hashing import mixed, shared_keys, small_batches, text_partitions, word_hashes
 
@@ -237,5 +237,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """docs with only the smallest doc_id of each near-duplicate group."""
-    repeats = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "jaccard-repeats")
+    repeats = stored_alone(lambda: near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "jaccard-repeats")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketweave.llm.common import let, stored
+from marketweave.llm.common import let, stored, stored_alone
 from marketweave.llm.hashing import mixed, powers, shared_keys, small_batches, text_partitions
 
 LAYOUT_CHARS = 30
@@ -159,7 +159,11 @@ def repeated_lines(docs: DataFrame, layout_chars: int = LAYOUT_CHARS) -> DataFra
 
 def remove_repeated_lines(docs: DataFrame, layout_chars: int = LAYOUT_CHARS) -> DataFrame:
     """docs without repeated lines; documents of which nothing but white space is left go."""
-    gone = repeated_lines(docs, layout_chars).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone"))
+
+    def lines_by_document() -> DataFrame:
+        return repeated_lines(docs, layout_chars).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone"))
+
+    gone = stored_alone(lines_by_document, "repeated-lines")
 
     def without_gone(lines):
         # array_except looks numbers up by hash, so a long text costs its lines, not their product with those gone.
@@ -167,5 +171,5 @@ def remove_repeated_lines(docs: DataFrame, layout_chars: int = LAYOUT_CHARS) ->
         return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
 
     kept = let(F.split("text", "\n"), without_gone)
-    cut = docs.join(stored(gone, "repeated-lines"), "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
+    cut = docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
     return cut.where(F.col("_gone").isNull() | F.col("text").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)

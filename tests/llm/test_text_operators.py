@@ -392,3 +392,22 @@ def test_pipeline_stages_keep_the_columns(spark, docs, benchmark, tmp_path):
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
         assert stage(spark, docs.limit(0), root).count() == 0
     assert corpus_pipeline.run(spark, root).count() > 0
+
+def test_passing_copies_are_removed_and_other_folders_refused(spark):
+    import os
+
+    from marketweave.llm.common import stored, stored_alone
+    from marketweave.sources import tables
+
+    earlier = stored(spark.range(3), "earlier")
+    passing = []
+
+    def made():
+        passing.append(stored(spark.range(5), "passing"))
+        return passing[0].where("id > 1")
+
+    assert stored_alone(made, "result").count() == 3 and earlier.count() == 3
+    folder = os.path.dirname(passing[0].inputFiles()[0]).removeprefix("file:")
+    assert not os.path.exists(folder)
+    with pytest.raises(KeyError):
+        tables.remove_run_dir(spark, os.path.dirname(folder))
