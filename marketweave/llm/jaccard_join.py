@@ -1,10 +1,14 @@
-"""N-gram Jaccard join by prefix filter: texts meet in their rarest shingles.
-
-A text of n shingles can only reach the required overlap T with a partner that
-also holds one of its n - T + 1 rarest shingles. Only these shingles get lists of
-the texts that hold them; the others, which are the frequent ones, get none. Texts
-that share a list are candidates. Set sizes and sketches rule out most of them,
-and intersecting the two whole shingle sets decides the rest.
+"""N-gram Jaccard join as a T-occurrence search over inverted lists of shingles.
+
+A text of n shingles reaches the required overlap T only with a partner that shares
+T of its shingles. As in DivideSkip, its lists are divided: the T - k most frequent
+shingles are long lists, which nobody merges; the others are short ones, and a
+partner must occur on k of them or more. Once the short lists' true lengths are
+known, a text that has fewer than k shared lists drops out, and any other needs
+only its shortest ones: with c shared lists, a partner on k of them is also on one
+of the c - k + 1 shortest. So texts that merely share a passage rarely meet.
+Sizes and sketches rule out most pairs that do meet, and probing one whole set in
+the other by binary search, long lists included, decides the rest.
 
 Texts with equal sets are one class from the start. Candidates are compared with
 one pivot per list first; only lists that still span several components are then
@@ -12,7 +16,8 @@ searched in full, so a group of copies costs its size, not its square.
 
 Defined results: null, empty and blank texts have no shingles and link with
 nothing; a text under five words is one shingle; repeated rows and null ids are
-rows of their class; other columns are ignored.
+rows of their class, whose component_id is null if none of its rows has an id;
+other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketweave.llm.common import stored, stored_alone
@@ -35,6 +41,10 @@ FREQUENT_ROWS = 500_000
 FREQUENT_COUNT = 8
 FREQUENT_BLOCK = 2_000_000
 SKETCH_LONGS = 16
+# One of so many shingles must be shared on the short lists, beyond the first.
+SHINGLES_PER_OCCURRENCE = 32
+# Lists by which two texts find out whether they have met before; any number gives the same links.
+LEAST_LISTS = 16
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -92,8 +102,6 @@ def _profiles(docs: DataFrame, frequent) -> DataFrame:
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         known, counts = frequent.value
         seen: set[int] = set()
         for batch in small_batches(batches):
@@ -107,7 +115,7 @@ def _profiles(docs: DataFrame, frequent) -> DataFrame:
                 short = common_short = s[:0].view(np.int64)
                 if len(s) and cls not in seen:
                     seen.add(cls)
-                    lists = len(s) - (PERCENT * len(s) + 99) // 100 + 1
+                    lists = len(s) - (PERCENT * len(s) + 99) // 100 + 1 + len(s) // SHINGLES_PER_OCCURRENCE
                     own = s.view(np.int64)
                     weight = np.zeros(len(s), np.int64)
                     if len(known):
@@ -119,13 +127,37 @@ def _profiles(docs: DataFrame, frequent) -> DataFrame:
                 common.append(common_short)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(fine, pa.binary())]
+                [batch["doc_id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(fine, pa.binary())]
                 + [pa.array(x, longs) for x in (sketches, rare, common)],
-                names=["doc_id", "n_shingles", "class", "fine", "sketch", "rare", "common"],
+                names=["doc_id", "row", "n_shingles", "class", "fine", "sketch", "rare", "common"],
             )
 
-    schema = "doc_id long, n_shingles long, class long, fine binary, sketch array<long>, rare array<long>, common array<long>"
-    return docs.select("doc_id", "text").mapInArrow(profile, schema)
+    schema = "doc_id long, row long, n_shingles long, class long, fine binary, sketch array<long>, rare array<long>, common array<long>"
+    return docs.select("doc_id", _row(docs).alias("row"), "text").mapInArrow(profile, schema)
+
+
+def _row(docs: DataFrame) -> Column:
+    """Tells rows apart whose doc_id is null or repeated; only equal rows share it."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _shortest(postings: DataFrame, classes: DataFrame) -> DataFrame:
+    """Of each class's shared short lists, the shortest ones that every possible partner must be on."""
+    # Shingles of one shared passage have equal lists, of which one serves for all.
+    members = [F.bit_xor(F.xxhash64("class", F.lit(seed))) for seed in (0, 1)]
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), members[0].alias("x"), members[1].alias("y"))
+    lists = lists.groupBy("length", "x", "y").agg(F.min("shingle").alias("shingle"), F.count("*").alias("lists"))
+    of_class = Window.partitionBy("class")
+    # The smallest partner has PERCENT of the class's size, and so many occurrences are sure.
+    sure = F.expr(f"({PERCENT} * n + 99) div 100 div {SHINGLES_PER_OCCURRENCE}")
+    ranked = (
+        postings.join(lists.select("shingle", "length", "lists"), "shingle")
+        .join(classes.select("class", "n"), "class")
+        .withColumn("shared", F.sum("lists").over(of_class))
+        .where(F.col("shared") > sure)
+        .withColumn("shorter", F.sum("lists").over(of_class.orderBy("length", "shingle").rowsBetween(Window.unboundedPreceding, 0)) - F.col("lists"))
+    )
+    return ranked.where(F.col("shorter") < F.col("shared") - sure).select("shingle", "class")
 
 
 def _can_link() -> Column:
@@ -160,7 +192,7 @@ def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The (u, v) pairs of classes whose sets reach the threshold."""
     nodes = pairs.select(F.explode(F.array("u", "v")).alias("class")).distinct()
-    wanted = stored(nodes.join(classes.select("class", "rep"), "class").select(F.col("rep").alias("doc_id"), "class"), "jaccard-texts")
+    wanted = stored(nodes.join(classes.select("class", "rep"), "class").select("rep.row", "class"), "jaccard-texts")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -176,21 +208,22 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
                 keep.append(100 * common >= PERCENT * (len(a) + len(b) - common))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    # One text per class, even if its doc_id is repeated with another text.
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select("class", "text").mapInArrow(to_sets, "class long, set binary")
+    texts = docs.select(_row(docs).alias("row"), "text").join(wanted, "row").select("class", "text")
+    # Equal rows give the same set several times.
+    sets = texts.mapInArrow(to_sets, "class long, set binary").dropDuplicates(["class"])
     left, right = (sets.select(F.col("class").alias(c), F.col("set").alias(f"s{c}")) for c in "uv")
-    return pairs.join(left, "u").join(right, "v").select("u", "v", "su", "sv").mapInArrow(probe, "u long, v long").distinct()
+    return pairs.join(left, "u").join(right, "v").select("u", "v", "su", "sv").mapInArrow(probe, "u long, v long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, row, n_shingles and first, the group's row with the smallest doc_id; null without shingles."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent(docs))
     profiles = stored(_profiles(docs, frequent), "jaccard-profiles")
     classes = stored(
         profiles.where("n_shingles > 0")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.min("sketch").alias("sketch"), F.min("fine").alias("fine")),
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("rep"), F.first("n_shingles").alias("n"), F.min("sketch").alias("sketch"), F.min("fine").alias("fine")),
         "jaccard-classes",
     )
 
@@ -198,7 +231,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return profiles.select(F.explode(name).alias("key"), F.col("class").alias("value"))
 
     merged = shared_keys(lists("rare"), text_partitions(docs)).unionByName(lists("common").distinct())
-    postings = stored(merged.select(F.col("key").alias("shingle"), F.col("value").alias("class")), "jaccard-lists")
+    shared = stored(merged.select(F.col("key").alias("shingle"), F.col("value").alias("class")), "jaccard-shared")
+    postings = stored(_shortest(shared, classes), "jaccard-lists")
     a, b = (classes.select("class", F.struct("n", "sketch").alias(x)) for x in "ab")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -218,11 +252,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "jaccard-placed",
     )
     open_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    rest = placed.join(open_lists, "shingle").join(classes.select("class", "n", "sketch"), "class")
-    x, y = rest.select("shingle", F.struct("class", "component", "n", "sketch").alias("a")), rest.select("shingle", F.struct("class", "component", "n", "sketch").alias("b"))
+    ends = placed.join(open_lists, "shingle")
+    lists = ends.groupBy("class").agg(F.slice(F.array_sort(F.collect_list("shingle")), 1, LEAST_LISTS).alias("lists"))
+    rest = ends.join(classes.select("class", "n", "sketch"), "class").join(lists, "class")
+    a, b = (rest.select("shingle", F.struct("class", "component", "n", "sketch", "lists").alias(x)) for x in "ab")
+    # Two texts on many lists together meet on the first only, if their least lists show it, else on all of them.
+    first_shared = F.coalesce(F.array_min(F.array_intersect("a.lists", "b.lists")), "shingle") == F.col("shingle")
     across = (
-        x.join(y, "shingle")
-        .where((F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component")) & _can_link())
+        a.join(b, "shingle")
+        .where((F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component")) & _can_link() & first_shared)
         .select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
         .distinct()
     )
@@ -230,12 +268,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = stored(connected_components(links.unionByName(more)).withColumnRenamed("node", "class"), "jaccard-components")
 
     members = classes.select("class", "rep").join(component, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = members.groupBy("component").agg(F.min("rep").alias("component_id"))
-    of_class = members.join(smallest, "component").select("class", "component_id")
-    return profiles.join(of_class, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    smallest = members.groupBy("component").agg(F.min("rep").alias("first"))
+    of_class = members.join(smallest, "component").select("class", "first")
+    return profiles.join(of_class, "class", "left").select("doc_id", "row", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+    return _grouped(docs).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """docs with only the smallest doc_id of each near-duplicate group."""
-    repeats = stored_alone(lambda: near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "jaccard-repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """docs with one row of each near-duplicate group, that with the smallest doc_id.
+
+    This holds for rows with null or repeated ids too. Texts without words stay.
+    """
+
+    def surplus() -> DataFrame:
+        """Rows that go, and those to keep once that the table holds several times."""
+        grouped = _grouped(docs).where("first IS NOT NULL")
+        return grouped.groupBy("row", (F.col("row") == F.col("first.row")).alias("stays")).agg(F.count("*").alias("n")).where("n > 1 OR NOT stays")
+
+    found = stored_alone(surplus, "jaccard-surplus")
+    kept = docs.join(found, _row(docs) == found["row"], "left_anti")
+    repeated = found.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, _row(docs) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"]))

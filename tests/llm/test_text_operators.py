@@ -157,6 +157,42 @@ def test_near_duplicates_are_exact(docs, texts):
     assert len(set(group)) < len(group)
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    rnd = random.Random(3)
+    first, second, third = (" ".join(rnd.choice(VOCABULARY) for _ in range(120)) for _ in range(3))
+    rows = [(1, first), (1, second), (1, first), (2, first + " end"), (None, second), (None, third), (None, third), (None, "end " + third), (4, " "), (4, " "), (5, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    got = [tuple(r) for r in jaccard_join.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, 116, 1)] * 3 + [(2, 117, 1), (None, 116, 1), (None, 116, None), (None, 116, None), (None, 117, None), (4, 0, 4), (4, 0, 4), (5, 0, 5)], key=str
+    )
+    kept = jaccard_join.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    left = [(r.doc_id, r.text) for r in kept.collect()]
+    assert left.count((1, first)) == left.count((1, second)) == 1
+    assert sum(t in (third, "end " + third) for _, t in left if t) == 1
+    assert len(left) == 6
+
+
+def test_long_texts_that_share_passages_link_only_at_the_threshold(spark):
+    rnd = random.Random(5)
+    prose = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    passages = [prose(150) for _ in range(6)]
+    texts = [sum(rnd.sample(passages, 4), []) + prose(rnd.choice([60, 100, 160, 400])) for _ in range(60)]
+    body = prose(1500)
+    texts += [body[:cut] + prose(1500 - cut) for cut in range(1200, 1500, 12)]
+    sets = [{tuple(t[a : a + 5]) for a in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(group)) and 30 < len(set(group)) < len(group)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "u long, v long")
     got = dict(components.connected_components(edges).collect())
