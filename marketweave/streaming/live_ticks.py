@@ -7,71 +7,37 @@ ticks every tick is in the buffer, so de-duplication and the count are exact;
 beyond that the count is capped anyway and an old redelivery sorts below the
 kept ticks and is dropped again. State never grows past the buffer.
 
-A busy ticker can carry a large share of all ticks, so its state is split
-into `buckets` keyed by a hash of tick_id. Each bucket keeps its own newest
-`buffer_size` ticks; a redelivered tick always hashes to the same bucket, so
-de-duplication stays exact. The newest ticks of the ticker are among the
-buckets' newest ticks, and min(sum of bucket sizes, buffer_size) equals
-min(distinct ticks, buffer_size), so merging the buckets gives exactly the
-single-buffer answer while a hot ticker's ticks are processed by several tasks.
-
-Every micro-batch writes the updated buckets into its own folder (replaced
-when a batch is replayed), and the current view merges each ticker's newest
-bucket states.
+A micro-batch merges its ticks with the stored buffers of all tickers at once.
+Ticks are ranked where they are read and only those that can still be among a
+ticker's newest are shuffled, so a busy ticker is the work of many tasks.
+
+The buffers are stored in two places that take turns: batch N reads what batch
+N - 1 left and replaces what N - 2 left. So a replayed batch finds the state
+that it started from, and neither storage nor the current view grows with the
+number of past batches.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from marketweave.streaming.arrivals import file_stream
 
 TICK_SCHEMA = "tick_id bigint, ticker string, ts timestamp, price double, received_at timestamp"
-STATE_SCHEMA = "ids array<bigint>, ts array<bigint>, prices array<double>"
-OUT_SCHEMA = (
-    "ticker string, bucket int, t1_ts bigint, t1_id bigint, t1_price double, "
-    "t2_ts bigint, t2_id bigint, t2_price double, buffered int"
-)
-
-
-def _buffer_update(buffer_size: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ids, ts, prices = state.get
-            held = pd.DataFrame({"tick_id": list(ids), "ts_us": list(ts), "price": list(prices)})
-        else:
-            held = pd.DataFrame({"tick_id": pd.Series(dtype="int64"), "ts_us": pd.Series(dtype="int64"), "price": pd.Series(dtype="float64")})
-        frames = [b[["tick_id", "ts_us", "price"]] for b in batches if not b.empty]
-        if not held.empty:
-            frames.insert(0, held)
-        if not frames:
-            return
-        allt = pd.concat(frames, ignore_index=True).drop_duplicates("tick_id")
-        allt = allt.sort_values(["ts_us", "tick_id"]).tail(buffer_size)
-        state.update((allt["tick_id"].astype("int64").tolist(), allt["ts_us"].astype("int64").tolist(), allt["price"].astype("float64").tolist()))
-        if allt.empty:
-            return
-        last = allt.iloc[-1]
-        prev = allt.iloc[-2] if len(allt) > 1 else None
-        yield pd.DataFrame(
-            {
-                "ticker": [key[0]],
-                "bucket": [int(key[1])],
-                "t1_ts": [int(last["ts_us"])],
-                "t1_id": [int(last["tick_id"])],
-                "t1_price": [float(last["price"])],
-                "t2_ts": [None if prev is None else int(prev["ts_us"])],
-                "t2_id": [None if prev is None else int(prev["tick_id"])],
-                "t2_price": [None if prev is None else float(prev["price"])],
-                "buffered": [len(allt)],
-            }
-        )
-
-    return update
+BUFFER_SCHEMA = "ticker string, ts timestamp, tick_id bigint, price double, batch_id bigint"
+
+
+def newest_ticks(ticks: DataFrame, buffer_size: int) -> DataFrame:
+    """Each ticker's newest `buffer_size` distinct ticks; copies of a tick share a rank."""
+    order = Window.partitionBy("ticker").orderBy(F.col("ts").desc(), F.col("tick_id").desc())
+    return ticks.withColumn("_rank", F.dense_rank().over(order)).where(F.col("_rank") <= buffer_size).dropDuplicates(["ticker", "_rank"]).drop("_rank")
+
+
+def _buffers_path(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, "buffers", f"turn={batch_id % 2}")
 
 
 def start_live_ticks(
@@ -79,74 +45,53 @@ def start_live_ticks(
     source_path: str,
     out_dir: str,
     buffer_size: int = 100,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     buckets: int = 8,
 ):
-    """Start the stream over tick files at source_path; runs all available input, then stops."""
-    ticks = (
-        spark.readStream.schema(TICK_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-        .where(F.col("price").isNotNull())
-        .select(
-            "ticker",
-            F.pmod(F.xxhash64("tick_id"), F.lit(buckets)).cast("int").alias("bucket"),
-            "tick_id",
-            F.unix_micros("ts").alias("ts_us"),
-            "price",
-        )
-    )
-    updates = ticks.groupBy("ticker", "bucket").applyInPandasWithState(
-        _buffer_update(buffer_size), OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    updates_path = os.path.join(out_dir, "updates")
+    """Start the stream over tick files at source_path; runs all available input, then stops.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(updates_path, f"batch_id={batch_id}")
-        )
+    The buffers are stored in `buckets` files, by a hash of the ticker."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        ticks = batch.where(F.col("price").isNotNull()).select("ticker", "ts", "tick_id", "price")
+        if batch_id:
+            held = spark.read.schema(BUFFER_SCHEMA).parquet(_buffers_path(out_dir, batch_id - 1))
+            ticks = ticks.unionByName(held.drop("batch_id"))
+        kept = newest_ticks(ticks, buffer_size).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        kept.repartition(buckets, "ticker").write.mode("overwrite").parquet(_buffers_path(out_dir, batch_id))
 
     return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        file_stream(spark, source_path, TICK_SCHEMA, max_files_per_trigger)
+        .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def live_ticks_view(spark: SparkSession, out_dir: str, buffer_size: int = 100) -> DataFrame:
+def live_ticks_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per ticker: last tick, the tick before it, change, change percent and buffer size."""
-    updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    newest = Window.partitionBy("ticker", "bucket").orderBy(F.col("batch_id").desc())
-    states = updates.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
-    ticks = states.select(
-        "ticker",
-        "buffered",
-        F.explode(
-            F.array(
-                F.struct(F.col("t1_ts").alias("ts"), F.col("t1_id").alias("id"), F.col("t1_price").alias("price")),
-                F.struct(F.col("t2_ts").alias("ts"), F.col("t2_id").alias("id"), F.col("t2_price").alias("price")),
-            )
-        ).alias("_t"),
-    ).where(F.col("_t.ts").isNotNull())
-    order = Window.partitionBy("ticker").orderBy(F.col("_t.ts").desc(), F.col("_t.id").desc())
-    ranked = ticks.withColumn("_rk", F.row_number().over(order)).where(F.col("_rk") <= 2)
-    per_bucket = states.groupBy("ticker").agg(F.sum("buffered").alias("_n"))
-    top = ranked.groupBy("ticker").agg(
-        F.max(F.when(F.col("_rk") == 1, F.col("_t.ts"))).alias("_ts"),
-        F.max(F.when(F.col("_rk") == 1, F.col("_t.price"))).alias("last_price"),
-        F.max(F.when(F.col("_rk") == 2, F.col("_t.price"))).alias("prev_price"),
-    )
+    stored = spark.read.schema(BUFFER_SCHEMA).parquet(os.path.join(out_dir, "buffers"))
+    buffers = stored.join(F.broadcast(stored.agg(F.max("batch_id").alias("batch_id"))), "batch_id")
+    # At most buffer_size ticks per ticker.
+    newest = F.sort_array(F.collect_list(F.struct("ts", "tick_id", "price")), asc=False)
+    tickers = buffers.groupBy("ticker").agg(newest.alias("_ticks"))
+    last, prev = F.get("_ticks", F.lit(0)), F.get("_ticks", F.lit(1))
     change = F.col("last_price") - F.col("prev_price")
-    return top.join(per_bucket, "ticker").select(
+    return tickers.select(
+        "ticker",
+        last["ts"].alias("last_ts"),
+        last["price"].alias("last_price"),
+        prev["price"].alias("prev_price"),
+        F.size("_ticks").alias("buffered"),
+    ).select(
         "ticker",
-        F.timestamp_micros("_ts").alias("last_ts"),
+        "last_ts",
         "last_price",
         "prev_price",
         change.alias("change"),
         F.when(F.col("prev_price") != 0, change / F.col("prev_price") * F.lit(100.0)).alias("change_pct"),
-        F.least(F.col("_n"), F.lit(buffer_size)).cast("int").alias("buffered"),
+        "buffered",
     )
 
 
@@ -155,10 +100,10 @@ def run_live_ticks(
     source_path: str,
     out_dir: str,
     buffer_size: int = 100,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     buckets: int = 8,
 ) -> DataFrame:
     """Run the stream to the end of the available input and return the current view."""
     q = start_live_ticks(spark, source_path, out_dir, buffer_size, max_files_per_trigger, buckets)
     q.awaitTermination()
-    return live_ticks_view(spark, out_dir, buffer_size)
+    return live_ticks_view(spark, out_dir)

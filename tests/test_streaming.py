@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketweave.operators.clean import clean_intraday_bars
 from marketweave.operators.indicators import intraday_features
+from marketweave.streaming.arrivals import file_stream
 from marketweave.streaming.intraday_merge import LANDED_INTRADAY_SCHEMA, run_intraday_merge
 from marketweave.streaming.live_ticks import TICK_SCHEMA, run_live_ticks
 
@@ -83,6 +84,28 @@ def test_live_ticks_redelivery_late_and_restart(spark):
     assert [tuple(x) for x in run_live_ticks(spark, src, out_dir, buffer_size=4).collect()] == [tuple(r)]
 
 
+def test_live_ticks_state_does_not_grow_with_batches(spark):
+    t0 = datetime(2024, 12, 17, 4)
+    files = [[(i * 10 + k, "AA", t0 + timedelta(seconds=i * 10 + k), 1.0 * k, t0) for k in range(5)] for i in range(6)]
+    folder = tempfile.mkdtemp(prefix="mw-ticks-")
+    out_dir = os.path.join(folder, "out")
+    assert run_live_ticks(spark, _write_batches(spark, files, TICK_SCHEMA, folder), out_dir, buffer_size=4).first().buffered == 4
+    stored = spark.read.parquet(os.path.join(out_dir, "buffers"))
+    # What the last two batches left, with four ticks each.
+    assert (stored.count(), stored.select("batch_id").distinct().count()) == (8, 2)
+
+
+def test_small_files_arrive_in_one_batch(spark):
+    t0 = datetime(2024, 12, 17, 4)
+    folder = tempfile.mkdtemp(prefix="mw-ticks-")
+    src = _write_batches(spark, [[(i, "AA", t0, 1.0, t0)] for i in range(4)], TICK_SCHEMA, folder)
+    for limit, batches in ((None, 1), (1, 4)):
+        sizes = []
+        stream = file_stream(spark, src, TICK_SCHEMA, limit).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        stream.option("checkpointLocation", os.path.join(folder, f"checkpoint-{limit}")).trigger(availableNow=True).start().awaitTermination()
+        assert (sum(sizes), len(sizes)) == (4, batches)
+
+
 def _feature_rows(spark, tickers, days, start):
     from datetime import date as _date
 
