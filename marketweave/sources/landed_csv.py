@@ -26,6 +26,8 @@ from marketweave.operators.drift import MONITORED_FEATURES
 from marketweave.sources.sinks import path_exists
 
 VALUE_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
+# A file that grows with every landing says of each line which landing brought it.
+LANDING_COLUMNS = ("load_id", "landed_at")
 
 
 def normalize_name(name: Column) -> Column:
@@ -35,13 +37,16 @@ def normalize_name(name: Column) -> Column:
     return F.regexp_replace(low, r"^ma_([0-9]+)$", "sma_$1")
 
 
+def _unescape(name: Column) -> Column:
+    """Special characters are escaped as %XX; a literal '+' must survive the decoding."""
+    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
 def _file_name(path: Column) -> Column:
     """File name of a landed file; a `source_file=NAME` folder (Hive-style layout) names it too."""
     folder = F.regexp_extract(path, r"/source_file=([^/]+)/", 1)
-    base = F.regexp_extract(path, r"([^/]+)$", 1)
-    name = F.when(folder != "", folder).otherwise(base)
-    # Paths escape special characters as %XX; a literal '+' must survive the decoding.
-    return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+    # The folder's name is escaped itself, and then once more as part of the path.
+    return F.when(folder != "", _unescape(_unescape(folder))).otherwise(_unescape(F.regexp_extract(path, r"([^/]+)$", 1)))
 
 
 def _fields(line: Column) -> Column:
@@ -59,30 +64,36 @@ def scan_landed_csv(
     """Read landed CSV files (a folder or glob) into the landed-bars layout, all values as text.
 
     load_id and landed_at are given by functions of the file path; by default
-    landed_at is the file's modification time and load_id that time in
+    they are the line's values in columns of those names (landed_at with its offset
+    from UTC). Where these are absent, landed_at is the file's modification time and load_id that time in
     microseconds, so later landings sort later. A file without an Adj Close column gives NULL
     adj_close.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
-        (F.col("_metadata.file_modification_time") if landed_at is None else landed_at(F.col("_metadata.file_path"))).alias("landed_at"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
         F.col("value").alias("_line"),
     )
     lines = lines.withColumn("_fields", _fields(F.col("_line")))
     names = F.transform(F.col("_fields"), normalize_name)
     # A header line names a close column; the first column is the time whatever its name.
-    headers = lines.where(F.array_contains(names, "close")).groupBy("_path").agg(F.min(names).alias("_names"))
+    # A repeated header that landed as a line names fewer columns than the file's own.
+    known = F.size(F.array_intersect(names, F.array(*[F.lit(c) for c in LANDING_COLUMNS])))
+    headers = lines.where(F.array_contains(names, "close")).groupBy("_path").agg(F.min(F.struct(-known, names.alias("names")))["names"].alias("_names"))
     joined = lines.join(headers, "_path", "left").select(
-        "_path", "landed_at", "_fields", *[F.array_position("_names", c).alias(f"_p_{c}") for c in VALUE_COLUMNS]
+        "_path", "_modified", "_fields", *[F.array_position("_names", c).alias(f"_p_{c}") for c in (*VALUE_COLUMNS, *LANDING_COLUMNS)]
     )
 
     def pick(c: str) -> Column:
         p = F.col(f"_p_{c}")
         return F.when(p > 0, F.element_at(F.col("_fields"), p.cast("int")))
 
+    landed = F.coalesce(pick("landed_at").try_cast("timestamp"), F.col("_modified")) if landed_at is None else landed_at(F.col("_path"))
+    joined = joined.withColumn("landed_at", landed)
+    load = F.coalesce(pick("load_id").try_cast("bigint"), F.unix_micros("landed_at")) if load_id is None else load_id(F.col("_path"))
     out = joined.select(
         _file_name(F.col("_path")).alias("source_file"),
-        (F.unix_micros("landed_at") if load_id is None else load_id(F.col("_path"))).cast("bigint").alias("load_id"),
+        load.cast("bigint").alias("load_id"),
         "landed_at",
         F.element_at("_fields", 1).alias("bar_time"),
         *[pick(c).alias(c) for c in ("open", "high", "low", "close", "adj_close", "volume")],

@@ -36,6 +36,26 @@ def test_quoted_fields_keep_their_commas(spark):
     assert (row.close, row.volume) == ("11", "1,000")
 
 
+def test_lines_of_one_file_can_name_their_landings(spark):
+    folder = tempfile.mkdtemp(prefix="mw-csv-")
+    # Made-up file: the correction landed later but stands first, and a header line landed once more.
+    _write(folder, "L.NS_raw.csv", "Date,load_id,landed_at,Open,High,Low,Close,Volume\n2024-01-02,9,2024-01-09T12:00:00+05:30,1,1,1,2,5\n"
+           "2024-01-02,3,2024-01-03T12:00:00.000001Z,1,1,1,1,5\nDate,3,2024-01-03T12:00:00Z,Open,High,Low,Close,Volume\n")
+    landed = scan_landed_csv(spark, folder)
+    assert [(r.date.isoformat(), r.close) for r in clean_daily_bars(landed).collect()] == [("2024-01-02", 2.0)]
+    times = landed.where(F.col("bar_time") != "Date").select("load_id", F.unix_micros("landed_at")).collect()
+    assert sorted(map(tuple, times)) == [(3, 1704283200000001), (9, 1704781800000000)]
+
+
+def test_a_folder_can_name_the_file(spark):
+    folder = tempfile.mkdtemp(prefix="mw-csv-")
+    names = ["^IX_raw.csv", "A&B+C.NS_raw.csv", "50%_raw.csv"]
+    lines = spark.createDataFrame([(n, "Date,Close\n2024-01-02,1") for n in names], "source_file string, value string")
+    lines.write.partitionBy("source_file").text(os.path.join(folder, "landed"))
+    landed = scan_landed_csv(spark, os.path.join(folder, "landed")).where(F.col("close") == "1")
+    assert sorted(r.source_file for r in landed.collect()) == sorted(names)
+
+
 def test_layer_round_trip_and_partial_rewrite(spark):
     folder = tempfile.mkdtemp(prefix="mw-layer-")
     schema = "date date, close double, ticker string"
