@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from marketweave.operators.clean import clean_intraday_bars
 from marketweave.operators.indicators import intraday_features
+from marketweave.sources.snapshots import SnapshotTable
 from marketweave.streaming.arrivals import file_stream
 from marketweave.streaming.intraday_merge import LANDED_INTRADAY_SCHEMA, run_intraday_merge
 from marketweave.streaming.live_ticks import TICK_SCHEMA, run_live_ticks
+from marketweave.streaming.tick_bars import tick_bars
 
 
 def _write_batches(spark, rows_by_file, schema, folder):
@@ -67,6 +69,29 @@ def test_a_correction_can_end_a_series(spark):
     assert streamed.count() == batch.count()
 
 
+def test_a_series_spread_over_files_is_stored_in_one(spark):
+    landed = datetime(2024, 11, 4, 22)
+    rows = [("ZZ_5m_raw.csv", 1, landed, f"{landed + timedelta(minutes=5 * k):%Y-%m-%d %H:%M:%S}", *["100"] * 4, "10") for k in range(8)]
+    folder = tempfile.mkdtemp(prefix="mw-stream-")
+    src = _write_batches(spark, [rows[k::4] for k in range(4)], LANDED_INTRADAY_SCHEMA, folder)
+    with_small_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1000"}
+    before = {k: spark.conf.get(k) for k in with_small_tasks}
+    try:
+        for k, v in with_small_tasks.items():
+            spark.conf.set(k, v)
+        run_intraday_merge(spark, src, os.path.join(folder, "out"), max_files_per_trigger=None)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stored = spark.read.parquet(os.path.join(folder, "out", "raw"))
+    assert (stored.count(), len(stored.inputFiles())) == (8, 1)
+
+
+def test_tick_bars_are_shuffled_once(spark):
+    plan = tick_bars(spark.createDataFrame([], TICK_SCHEMA).repartition(2).localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_live_ticks_redelivery_late_and_restart(spark):
     t0 = datetime(2024, 12, 17, 4)
     ticks = [(i, "AA", t0 + timedelta(seconds=i), 10.0 + i, t0 + timedelta(seconds=i)) for i in range(1, 6)]
@@ -158,6 +183,8 @@ def test_sync_stream_raises_alerts_after_a_load(spark):
         run = spark.read.parquet(os.path.join(out, "drift_runs")).collect()
         assert [(r.status, r.tickers_checked, r.tickers_drifted, r.alerts_appended) for r in run] == [("ok", 2, 1, 1)]
         assert [(r.ticker, r.feature) for r in spark.read.parquet(os.path.join(out, "alerts")).collect()] == [("A", "sma_20")]
+    # Stored by month, however many tickers there are.
+    assert set(SnapshotTable(spark, os.path.join(out, "serving")).snapshot()["parts"]) == {"2024-01-01", "2024-02-01"}
 
 
 def test_live_ticks_counts_distinct_ticks_across_buckets(spark):
