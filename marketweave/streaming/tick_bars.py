@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketweave.streaming.arrivals import file_stream
 from marketweave.streaming.live_ticks import TICK_SCHEMA
 
 BAR_SECONDS = 300
@@ -24,9 +25,12 @@ BAR_SCHEMA = "ticker string, bar_start timestamp, open double, high double, low
 def tick_bars(ticks: DataFrame) -> DataFrame:
     """Bars of ticks that may repeat; those without a price are left out."""
     seconds = F.unix_seconds("ts")
-    once = ticks.where(F.col("price").isNotNull()).dropDuplicates(["tick_id"])
+    bar_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(BAR_SECONDS)))
+    priced = ticks.where(F.col("price").isNotNull()).select("ticker", bar_start.alias("bar_start"), "ts", "tick_id", "price")
+    # Copies of a tick belong to the same bar, so one shuffle by bar serves both steps.
+    once = priced.repartition("ticker", "bar_start").dropDuplicates(["ticker", "bar_start", "tick_id"])
     order = F.struct("ts", "tick_id")
-    return once.groupBy("ticker", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(BAR_SECONDS))).alias("bar_start")).agg(
+    return once.groupBy("ticker", "bar_start").agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -61,9 +65,9 @@ def _refresh(spark: SparkSession, out_dir: str):
     return handle
 
 
-def start_tick_bars(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1):
+def start_tick_bars(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int | None = 1):
     """Start the stream over tick files at source_path; runs all available input, then stops."""
-    ticks = spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    ticks = file_stream(spark, source_path, TICK_SCHEMA, max_files_per_trigger)
     return (
         ticks.writeStream.foreachBatch(_refresh(spark, out_dir))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
@@ -72,7 +76,7 @@ def start_tick_bars(spark: SparkSession, source_path: str, out_dir: str, max_fil
     )
 
 
-def run_tick_bars(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_tick_bars(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the stream to the end of the available input and return the stored bars."""
     start_tick_bars(spark, source_path, out_dir, max_files_per_trigger).awaitTermination()
     return spark.read.schema(BAR_SCHEMA).parquet(os.path.join(out_dir, "bars")).drop("hour")
