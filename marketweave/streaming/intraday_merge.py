@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketweave.functions.parsing import intraday_interval, intraday_ticker
 from marketweave.operators.clean import clean_intraday_bars
 from marketweave.operators.indicators import intraday_features
+from marketweave.streaming.arrivals import file_stream
 
 LANDED_INTRADAY_SCHEMA = (
     "source_file string, load_id bigint, landed_at timestamp, bar_time string, "
@@ -43,7 +44,9 @@ def _refresh(spark: SparkSession, out_dir: str):
             }
         )
         (
-            keyed.write.mode("overwrite")
+            # One file per series and batch, however many arriving files the series is spread over.
+            keyed.repartition("ticker", "interval")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker", "interval", "batch_id")
             .parquet(raw_path)
@@ -64,9 +67,9 @@ def _refresh(spark: SparkSession, out_dir: str):
     return handle
 
 
-def start_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1):
+def start_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int | None = 1):
     """Start the stream over landed intraday files; processes the available input, then stops."""
-    landed = spark.readStream.schema(LANDED_INTRADAY_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    landed = file_stream(spark, source_path, LANDED_INTRADAY_SCHEMA, max_files_per_trigger)
     return (
         landed.writeStream.foreachBatch(_refresh(spark, out_dir))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
@@ -79,7 +82,7 @@ def intraday_feature_view(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(out_dir, "features")).where(F.col("date").isNotNull())
 
 
-def run_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_intraday_merge(spark: SparkSession, source_path: str, out_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     q = start_intraday_merge(spark, source_path, out_dir, max_files_per_trigger)
     q.awaitTermination()
     return intraday_feature_view(spark, out_dir)
